@@ -1,0 +1,102 @@
+"""Compare a Spark result with DuckDB SQL over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+import os
+
+import duckdb
+import pandas as pd
+
+TABLES = ["device_messages", "reading_archive", "minute_stats", "query_progress", "schema_rules"]
+
+
+def duckdb_result(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLES:
+        path = os.path.join(folder, f"{name}.parquet")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    cur = con.execute(sql)
+    columns = [d[0] for d in cur.description]
+    return columns, [tuple(_norm(x) for x in r) for r in cur.fetchall()]
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "NaN"
+        return float(f"{v:.9g}")
+    if isinstance(v, (pd.Timestamp, dt.datetime)):
+        ts = pd.Timestamp(v)
+        if ts.tzinfo is not None:
+            ts = ts.tz_convert("UTC").tz_localize(None)
+        return ts.to_pydatetime()
+    if isinstance(v, dt.date):
+        return v
+    if isinstance(v, (bytes, bytearray, memoryview)):
+        return bytes(v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x) for x in v.asDict().values())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if hasattr(v, "item"):
+        return _norm(v.item())
+    return v
+
+
+def rows_of_spark(df) -> list[tuple]:
+    return [tuple(_norm(x) for x in r) for r in df.collect()]
+
+
+def rows_of_pandas(pdf: pd.DataFrame) -> list[tuple]:
+    out = []
+    for rec in pdf.itertuples(index=False):
+        vals = []
+        for x in rec:
+            if x is pd.NaT:
+                x = None
+            elif isinstance(x, float) and math.isnan(x):
+                x = float("nan")
+            vals.append(_norm(x))
+        out.append(tuple(vals))
+    return out
+
+
+def _key(row):
+    return tuple((x is None, str(type(x)), str(x)) for x in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    if isinstance(a, float) and isinstance(b, int) or isinstance(a, int) and isinstance(b, float):
+        return math.isclose(float(a), float(b), rel_tol=1e-7)
+    if a == "NaN" or b == "NaN":
+        return a == b or (a is None and b is None)
+    return a == b
+
+
+def assert_same_rows(spark_rows: list[tuple], oracle_rows: list[tuple]) -> None:
+    assert len(spark_rows) == len(oracle_rows), (len(spark_rows), len(oracle_rows))
+    left = sorted(spark_rows, key=_key)
+    right = sorted(oracle_rows, key=_key)
+    bad = [(a, b) for a, b in zip(left, right) if not _close(a, b)]
+    assert not bad, bad[:5]
+
+
+def fix_none(pdf: pd.DataFrame) -> pd.DataFrame:
+    return pdf.astype(object).where(pdf.notna(), None)
+
+
+def assert_matches_sql(df, sql: str, folder: str) -> None:
+    columns, rows = duckdb_result(sql, folder)
+    assert list(df.columns) == columns, (df.columns, columns)
+    assert_same_rows(rows_of_spark(df), rows)

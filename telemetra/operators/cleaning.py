@@ -29,12 +29,13 @@ def clean_readings(decoded: DataFrame,
     return decoded.where(is_clean(excluded))
 
 
-def rejection_reason(value: Column = F.col("value"),
+def rejection_reason(value: Column | None = None,
                      excluded: tuple[str, ...] = EXCLUDED_STATUSES) -> Column:
     """First reason a decoded record is not clean, or NULL when it is clean.
 
     Expects the decoded columns next to the raw ``value``.
     """
+    value = F.col("value") if value is None else value
     return (F.when(value.isNull() | ~is_json_object(value), F.lit("unparseable"))
             .when(F.col("temperature").isNull(), F.lit("missing_temperature"))
             .when(F.col("event_duration").isNull(), F.lit("missing_duration"))

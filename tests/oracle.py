@@ -1,26 +1,35 @@
-"""Compare a Spark result with DuckDB SQL over the same Parquet tables."""
+"""Compare a Spark result with DuckDB SQL over the same Parquet tables.
+
+Both sides are fetched as Arrow tables; timestamps and dates are compared as
+integer microseconds and days, since decoded times can lie far beyond the
+years a Python datetime can hold.
+"""
 
 from __future__ import annotations
 
-import datetime as dt
 import math
 import os
 
 import duckdb
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 
 TABLES = ["device_messages", "reading_archive", "minute_stats", "query_progress", "schema_rules"]
 
 
-def duckdb_result(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        path = os.path.join(folder, f"{name}.parquet")
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    cur = con.execute(sql)
-    columns = [d[0] for d in cur.description]
-    return columns, [tuple(_norm(x) for x in r) for r in cur.fetchall()]
+def _plain(arr: pa.ChunkedArray | pa.Array):
+    t = arr.type
+    if pa.types.is_timestamp(t):
+        return pc.cast(pc.cast(arr, pa.timestamp("us", tz=t.tz)), pa.int64()).to_pylist()
+    if pa.types.is_date(t):
+        return pc.cast(arr, pa.int32()).to_pylist()
+    if pa.types.is_struct(t):
+        if isinstance(arr, pa.ChunkedArray):
+            arr = arr.combine_chunks()
+        fields = [_plain(arr.field(i)) for i in range(t.num_fields)]
+        valid = arr.is_valid().to_pylist()
+        return [tuple(f[j] for f in fields) if valid[j] else None for j in range(len(arr))]
+    return arr.to_pylist()
 
 
 def _norm(v):
@@ -30,42 +39,32 @@ def _norm(v):
         if math.isnan(v):
             return "NaN"
         return float(f"{v:.9g}")
-    if isinstance(v, (pd.Timestamp, dt.datetime)):
-        ts = pd.Timestamp(v)
-        if ts.tzinfo is not None:
-            ts = ts.tz_convert("UTC").tz_localize(None)
-        return ts.to_pydatetime()
-    if isinstance(v, dt.date):
-        return v
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
-    if isinstance(v, dict):
-        return tuple(_norm(x) for x in v.values())
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v.asDict().values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if hasattr(v, "item"):
-        return _norm(v.item())
     return v
 
 
+def rows_of_arrow(table: pa.Table) -> list[tuple]:
+    cols = [_plain(table.column(i)) for i in range(table.num_columns)]
+    return [tuple(_norm(c[j]) for c in cols) for j in range(table.num_rows)]
+
+
 def rows_of_spark(df) -> list[tuple]:
-    return [tuple(_norm(x) for x in r) for r in df.collect()]
+    return rows_of_arrow(df.toArrow())
 
 
-def rows_of_pandas(pdf: pd.DataFrame) -> list[tuple]:
-    out = []
-    for rec in pdf.itertuples(index=False):
-        vals = []
-        for x in rec:
-            if x is pd.NaT:
-                x = None
-            elif isinstance(x, float) and math.isnan(x):
-                x = float("nan")
-            vals.append(_norm(x))
-        out.append(tuple(vals))
-    return out
+def duckdb_result(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLES:
+        path = os.path.join(folder, f"{name}.parquet")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    table = con.execute(sql).to_arrow_table()
+    if isinstance(table, pa.RecordBatchReader):
+        table = table.read_all()
+    return list(table.column_names), rows_of_arrow(table)
 
 
 def _key(row):
@@ -73,14 +72,11 @@ def _key(row):
 
 
 def _close(a, b) -> bool:
-    if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9)
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
-    if isinstance(a, float) and isinstance(b, int) or isinstance(a, int) and isinstance(b, float):
-        return math.isclose(float(a), float(b), rel_tol=1e-7)
-    if a == "NaN" or b == "NaN":
-        return a == b or (a is None and b is None)
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) \
+            and not isinstance(a, bool) and not isinstance(b, bool):
+        return math.isclose(float(a), float(b), rel_tol=1e-7, abs_tol=1e-9)
     return a == b
 
 
@@ -92,10 +88,6 @@ def assert_same_rows(spark_rows: list[tuple], oracle_rows: list[tuple]) -> None:
     assert not bad, bad[:5]
 
 
-def fix_none(pdf: pd.DataFrame) -> pd.DataFrame:
-    return pdf.astype(object).where(pdf.notna(), None)
-
-
 def assert_matches_sql(df, sql: str, folder: str) -> None:
     columns, rows = duckdb_result(sql, folder)
     assert list(df.columns) == columns, (df.columns, columns)

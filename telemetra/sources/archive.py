@@ -29,12 +29,19 @@ REPORT_SCHEMA = T.StructType([
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str],
-                      mode: str = "append") -> None:
+                      mode: str = "append", spread: bool = False) -> None:
     """Write Parquet partitioned by the given columns.
 
     Spark sorts each task's rows by the partition columns, so every task
-    writes one file per partition value it holds.
+    writes one file per partition value it holds. With ``spread`` the rows
+    are first hash-partitioned on all partition columns, so each folder is
+    written by one task and the folders are shared evenly among tasks; use
+    it for aggregated tables with many small folders, not for raw readings
+    partitioned by device alone, where one busy device would land in one task.
     """
+    if spread:
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        df = df.repartition(n, *partition_by)
     df.write.mode(mode).partitionBy(*partition_by).parquet(path)
 
 

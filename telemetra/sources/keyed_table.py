@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BATCH_COLUMN = "batch_id"
 
@@ -23,14 +24,27 @@ def append_changes(changes: DataFrame, path: str, batch_id: int) -> None:
      .partitionBy(BATCH_COLUMN).parquet(path))
 
 
-def read_changes(spark: SparkSession, path: str) -> DataFrame:
+def _with_batch(schema: T.StructType) -> T.StructType:
+    return T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
+
+
+def create(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Create an empty table, so that readers find it before the first batch."""
+    spark.createDataFrame([], _with_batch(schema)).write.mode("append") \
+        .partitionBy(BATCH_COLUMN).parquet(path)
+
+
+def read_changes(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Every change row of every batch, with its ``batch_id``."""
-    return spark.read.parquet(path)
+    if schema is None:
+        return spark.read.parquet(path)
+    return spark.read.schema(_with_batch(schema)).parquet(path)
 
 
-def read_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+def read_latest(spark: SparkSession, path: str, keys: list[str],
+                schema: T.StructType | None = None) -> DataFrame:
     """Current rows: for each key, the row written by the latest batch."""
-    changes = read_changes(spark, path)
+    changes = read_changes(spark, path, schema)
     cols = [c for c in changes.columns if c != BATCH_COLUMN]
     latest = F.max_by(F.struct(*[F.col(c) for c in cols if c not in keys]), F.col(BATCH_COLUMN))
     resolved = changes.groupBy(*keys).agg(latest.alias("_row"))

@@ -501,3 +501,33 @@ GROUP BY 1, 2
 def minute_coverage_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Per device-day, the distinct minutes with at least one clean reading."""
     return activity.minute_coverage_daily(_clean(spark, folder))
+
+
+LATE_READING_AUDIT_SQL = f"""
+WITH {DECODED_SQL},
+w AS (SELECT *, max(epoch_us(event_time)) OVER (
+                  ORDER BY "timestamp", "partition", "offset", topic
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_before
+      FROM clean WHERE event_time IS NOT NULL)
+SELECT "partition", "offset", device_id, event_time, "timestamp" AS broker_time,
+       (max_before - 60000000 - epoch_us(event_time)) / 1e6 AS behind_seconds
+FROM w WHERE max_before IS NOT NULL AND epoch_us(event_time) < max_before - 60000000
+"""
+
+
+def late_reading_audit(spark: SparkSession, folder: str, delay_seconds: float = 60.0) -> DataFrame:
+    """Clean readings behind a one-minute watermark taken in broker arrival order."""
+    from telemetra.operators.lateness import late_reading_audit as audit
+    clean = _clean(spark, folder, keep=POSITION)
+    return audit(clean, delay_seconds)
+
+
+def streaming_late_drop(spark: SparkSession, folder: str, trigger_seconds: float = 60.0,
+                        delay_seconds: float = 60.0) -> DataFrame:
+    """Clean readings the minute-statistics stream would drop as too late.
+
+    Records are taken as read by one-minute triggers in broker-time order.
+    """
+    from telemetra.operators.lateness import streaming_late_drop as model
+    clean = _clean(spark, folder, keep=POSITION)
+    return model(clean, trigger_seconds, delay_seconds)

@@ -61,7 +61,7 @@ def duckdb_result(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
     for name in TABLES:
         path = os.path.join(folder, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    table = con.execute(sql).to_arrow_table()
+    table = con.sql(sql).to_arrow_table()
     if isinstance(table, pa.RecordBatchReader):
         table = table.read_all()
     return list(table.column_names), rows_of_arrow(table)

@@ -113,14 +113,15 @@ PROGRESS_SCHEMA = T.StructType([
 
 
 def stream_progress_alerts(spark: SparkSession, folder: str, table_path: str | None = None,
-                           checkpoint_path: str | None = None, k: int = 3) -> DataFrame:
+                           checkpoint_path: str | None = None, k: int = 3,
+                           file_pattern: str = "query_progress.parquet") -> DataFrame:
     """Stream the progress events in ``folder`` through the alert job; read the alerts."""
     sess.configure(spark)
     root = sess.scratch_path(spark, "progress-alerts")
     table = table_path or f"{root}/table"
     checkpoint = checkpoint_path or f"{root}/checkpoint"
     source = (spark.readStream.schema(PROGRESS_SCHEMA)
-              .option("pathGlobFilter", "query_progress.parquet").parquet(folder))
+              .option("pathGlobFilter", file_pattern).parquet(folder))
     keyed_table.create(spark, table, ALERT_SCHEMA)
     run_available(alerts_writer(source, table, checkpoint, k=k))
     return keyed_table.read_latest(spark, table, ["query_id", "first_trigger"],

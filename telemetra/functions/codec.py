@@ -78,17 +78,17 @@ def payload_text(value: Column) -> Column:
 
 
 def parse_payload(value: Column) -> Column:
-    """Parse the record value into the payload struct (see module docstring)."""
-    parsed = F.from_json(payload_text(value), _PAYLOAD_PARSE_SCHEMA)
-    status = parsed.getField("status")
-    status_text = F.when(F.schema_of_variant(status) == F.lit("STRING"),
-                         F.variant_get(status, "$", "string"))
-    return F.struct(
-        parsed.getField("timestamp").alias("timestamp"),
-        parsed.getField("temperature").alias("temperature"),
-        parsed.getField("event_duration").alias("event_duration"),
-        status_text.alias("status"),
-    )
+    """Parse the record value into the payload struct; ``status`` is a variant here.
+
+    Use :func:`payload_status` for the status text.
+    """
+    return F.from_json(payload_text(value), _PAYLOAD_PARSE_SCHEMA)
+
+
+def payload_status(status: Column) -> Column:
+    """The parsed status as text when it was a JSON string, else NULL."""
+    return F.when(F.schema_of_variant(status) == F.lit("STRING"),
+                  F.variant_get(status, "$", "string"))
 
 
 def payload_fields(value: Column) -> Column:
@@ -108,21 +108,23 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     """Decode topic records into readings, one row per record, no filtering.
 
     ``keep`` names record columns (e.g. ``partition``, ``offset``,
-    ``timestamp``) carried alongside the five reading columns.
+    ``timestamp``) carried alongside the five reading columns. The value is
+    parsed once and its fields come out of a one-element generator: filters
+    on the decoded fields then stay above the parse, instead of being pushed
+    below it and parsing the JSON text again for every predicate.
     """
-    payload = parse_payload(F.col("value"))
-    decoded = messages.select(
-        *[F.col(c) for c in keep],
+    parsed = messages.select(
+        *[F.col(c).alias(f"_kept_{c}") for c in keep],
         F.col("key").cast("string").alias("device_id"),
-        payload.alias("_payload"),
+        F.inline_outer(F.array(parse_payload(F.col("value")))),
     )
-    return decoded.select(
-        *keep,
+    return parsed.select(
+        *[F.col(f"_kept_{c}").alias(c) for c in keep],
         "device_id",
-        epoch_seconds_to_timestamp(F.col("_payload.timestamp")).alias("event_time"),
-        F.col("_payload.event_duration").alias("event_duration"),
-        F.col("_payload.temperature").alias("temperature"),
-        F.col("_payload.status").alias("status"),
+        epoch_seconds_to_timestamp(F.col("timestamp")).alias("event_time"),
+        F.col("event_duration"),
+        F.col("temperature"),
+        payload_status(F.col("status")).alias("status"),
     )
 
 

@@ -29,17 +29,25 @@ REPORT_SCHEMA = T.StructType([
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str],
-                      mode: str = "append", spread: bool = False) -> None:
+                      mode: str = "append", layout: str = "rebalance") -> None:
     """Write Parquet partitioned by the given columns.
 
-    Spark sorts each task's rows by the partition columns, so every task
-    writes one file per partition value it holds. With ``spread`` the rows
-    are first hash-partitioned on all partition columns, so each folder is
-    written by one task and the folders are shared evenly among tasks; use
-    it for aggregated tables with many small folders, not for raw readings
-    partitioned by device alone, where one busy device would land in one task.
+    ``layout`` decides which task writes which folder:
+
+    - ``"rebalance"`` (default): rows are shuffled on the partition columns
+      with AQE's rebalance, which splits a folder that would be too large for
+      one task (a very busy device) and packs small folders together, so a
+      folder gets about one file per target partition size instead of one
+      file per input task.
+    - ``"spread"``: a hash repartition on all partition columns into
+      ``spark.sql.shuffle.partitions`` tasks; every folder is written by one
+      task. Meant for aggregated tables with many one-row folders, such as
+      per-device, per-minute statistics.
+    - ``"as_is"``: each task writes the folders of the rows it holds.
     """
-    if spread:
+    if layout == "rebalance":
+        df = df.hint("rebalance", *partition_by)
+    elif layout == "spread":
         n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         df = df.repartition(n, *partition_by)
     df.write.mode(mode).partitionBy(*partition_by).parquet(path)

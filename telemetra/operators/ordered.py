@@ -1,12 +1,12 @@
-"""Running aggregates over one total order of many rows, without a single task.
+"""Running aggregates along an ordering, per key, without sorting a key in one task.
 
-A window without ``partitionBy`` would sort every row in one task. Instead
-the rows are range-partitioned on the ordering columns into balanced chunks
-(Spark samples the keys, so a dense stretch of the order is split too), each
-chunk is scanned in order by one task, and a small table of per-chunk
-results, one row per chunk, carries the running value from earlier chunks.
-The scanned chunks are checkpointed so that chunk numbers stay fixed while
-both passes read them.
+A window partitioned by key sorts each key's rows in one task; a window with
+no key sorts every row in one task. Instead the rows are range-partitioned on
+(keys, ordering) into balanced chunks (Spark samples the keys, so one key
+with a large share of the rows is split over several chunks), each chunk is
+scanned in order by one task, and a small table with one row per chunk and
+key carries the running value from earlier chunks. The scanned chunks are
+checkpointed so chunk numbers stay fixed while both passes read them.
 """
 
 from __future__ import annotations
@@ -22,27 +22,61 @@ from pyspark.sql import types as T
 from telemetra import session as sess
 
 _LONG_MIN = np.iinfo(np.int64).min
+# The carry table joins back by broadcast when it has at most this many rows.
+BROADCAST_ROWS = 1_000_000
 
 
-def _scan_chunk(value: str):
+def _scan_chunk(keys: list[str], value: str, op: str):
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
         chunk = TaskContext.get().partitionId()
-        carry = _LONG_MIN
+        last_key, carry = None, None
         for pdf in batches:
+            if pdf.empty:
+                continue
             v = pdf[value].to_numpy(dtype=np.int64)
-            running = np.maximum.accumulate(np.concatenate(([carry], v)))
-            carry = int(running[-1])
-            yield pdf.assign(_chunk=np.int32(chunk), _local_prior=running[:-1])
+            if keys:
+                k = list(zip(*[pdf[c].tolist() for c in keys]))
+            else:
+                k = [()] * len(pdf)
+            starts = np.ones(len(pdf), dtype=bool)
+            starts[1:] = [a != b for a, b in zip(k[1:], k[:-1])]
+            continues = last_key is not None and k[0] == last_key
+            prior = np.empty(len(pdf), dtype=np.int64)
+            # running value before each row, restarting at every new key
+            group = np.cumsum(starts) - 1
+            running = np.empty(len(pdf), dtype=np.int64)
+            if op == "max":
+                run = pd.Series(v).groupby(group).cummax().to_numpy(dtype=np.int64)
+                if continues:
+                    first = group == 0
+                    run[first] = np.maximum(run[first], carry)
+                running = run
+                prior[1:] = running[:-1]
+                prior[starts] = _LONG_MIN
+                if continues:
+                    prior[0] = carry
+            else:
+                run = pd.Series(v).groupby(group).cumsum().to_numpy(dtype=np.int64)
+                if continues:
+                    run[group == 0] += carry
+                running = run
+                prior[1:] = running[:-1]
+                prior[starts] = 0
+                if continues:
+                    prior[0] = carry
+            last_key, carry = k[-1], int(running[-1])
+            yield pdf.assign(_chunk=np.int32(chunk), _local_prior=prior)
     return scan
 
 
-def prior_running_max(df: DataFrame, order: list[str], value: str, out: str,
-                      chunks: int | None = None) -> DataFrame:
-    """Add ``out``: the max of ``value`` (a long) over all rows strictly earlier.
+def prior_running(df: DataFrame, keys: list[str], order: list[str], value: str, out: str,
+                  op: str = "max", chunks: int | None = None) -> DataFrame:
+    """Add ``out``: the max (``op="max"``) or sum (``op="sum"``) of ``value`` over
+    the rows with the same ``keys`` strictly earlier in ``order``.
 
-    ``order`` must be a total order (no two rows share it); NULL when no row
-    is earlier.
+    ``value`` is a long column; ``keys`` + ``order`` must identify each row.
+    With no earlier row the max is NULL and the sum 0.
     """
     spark = df.sparkSession
     sess.ensure_checkpoint_dir(spark)
@@ -53,15 +87,28 @@ def prior_running_max(df: DataFrame, order: list[str], value: str, out: str,
     df = df.select(*[F.unix_micros(c).alias(c) if c in stamps else F.col(c) for c in df.columns])
     schema = T.StructType(list(df.schema.fields) + [
         T.StructField("_chunk", T.IntegerType()), T.StructField("_local_prior", T.LongType())])
-    scanned = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-               .mapInPandas(_scan_chunk(value), schema).checkpoint())
-    earlier = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    per_chunk = (scanned.groupBy("_chunk").agg(F.max(value).alias("_chunk_max"))
-                 .withColumn("_before", F.max("_chunk_max").over(earlier))
-                 .select("_chunk", "_before"))
-    local = F.when(F.col("_local_prior") != F.lit(_LONG_MIN), F.col("_local_prior"))
-    result = (scanned.join(F.broadcast(per_chunk), "_chunk")
-              .withColumn(out, F.greatest(local, F.col("_before")))
-              .drop("_chunk", "_local_prior", "_before"))
+    scanned = (df.repartitionByRange(n, *keys, *order).sortWithinPartitions(*keys, *order)
+               .mapInPandas(_scan_chunk(keys, value, op), schema).checkpoint())
+    part = F.max(value) if op == "max" else F.sum(value)
+    earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    total_before = F.max("_part") if op == "max" else F.sum("_part")
+    carry = (scanned.groupBy("_chunk", *keys).agg(part.alias("_part"))
+             .withColumn("_before", total_before.over(earlier))
+             .select("_chunk", *keys, "_before"))
+    if carry.count() <= BROADCAST_ROWS:
+        carry = F.broadcast(carry)
+    joined = scanned.join(carry, ["_chunk", *keys], "left")
+    if op == "max":
+        local = F.when(F.col("_local_prior") != F.lit(_LONG_MIN), F.col("_local_prior"))
+        combined = F.greatest(local, F.col("_before"))
+    else:
+        combined = F.col("_local_prior") + F.coalesce(F.col("_before"), F.lit(0))
+    result = joined.withColumn(out, combined.cast("long")).drop("_chunk", "_local_prior", "_before")
     return result.select(*[F.timestamp_micros(c).alias(c) if c in stamps else F.col(c)
                            for c in result.columns])
+
+
+def prior_running_max(df: DataFrame, order: list[str], value: str, out: str,
+                      chunks: int | None = None) -> DataFrame:
+    """Max of ``value`` over all rows strictly earlier in ``order`` (NULL if none)."""
+    return prior_running(df, [], order, value, out, "max", chunks)

@@ -37,10 +37,6 @@ def declared_fields(rules: DataFrame, dataset: str) -> list[DeclaredField]:
             for r in rows]
 
 
-def _variant_struct(names: list[str]) -> str:
-    return ", ".join(f"`{n}` variant" for n in names)
-
-
 def payload_conformance(messages: DataFrame, fields: list[DeclaredField]) -> DataFrame:
     """Per declared field: objects checked, absent, JSON null, wrong type, not allowed.
 
@@ -48,25 +44,27 @@ def payload_conformance(messages: DataFrame, fields: list[DeclaredField]) -> Dat
     holding anything but a number (NaN included as a number) has the wrong
     type; so does a string field holding anything but a string. Strings
     outside a field's allowed values are counted when it declares them.
+
+    Each value is parsed once into a map of field name to variant, which
+    keeps presence, JSON null and the JSON type of every field.
     """
-    names = [f.name for f in fields]
-    parsed = messages.select(
-        payload_fields(F.col("value")).alias("_fields"),
-        F.from_json(payload_text(F.col("value")), _variant_struct(names)).alias("_typed"),
-    ).where(F.col("_fields").isNotNull())
+    parsed_map = F.from_json(payload_text(F.col("value")), "map<string, variant>")
+    parsed = (messages.select(F.explode_outer(F.array(parsed_map)).alias("_fields"))
+              .where(F.col("_fields").isNotNull()))
 
     aggs: list[Column] = [F.count(F.lit(1)).alias("checked")]
     for f in fields:
+        value = F.col("_fields")[f.name]
         present = F.map_contains_key("_fields", f.name)
-        is_null = present & F.col("_fields")[f.name].isNull()
-        kind = F.schema_of_variant(F.col("_typed")[f.name])
+        is_null = present & F.is_variant_null(value)
+        kind = F.schema_of_variant(value)
         if f.type == "string":
             right_type = kind == F.lit("STRING")
         else:
             right_type = kind.rlike(NUMBER_KINDS)
         wrong = present & ~is_null & ~F.coalesce(right_type, F.lit(False))
         if f.allowed is not None and f.type == "string":
-            text = F.variant_get(F.col("_typed")[f.name], "$", "string")
+            text = F.variant_get(value, "$", "string")
             not_allowed = present & (kind == F.lit("STRING")) & ~text.isin(*f.allowed)
         else:
             not_allowed = F.lit(False)

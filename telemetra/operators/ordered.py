@@ -22,6 +22,29 @@ from pyspark.sql import types as T
 from telemetra import session as sess
 
 _LONG_MIN = np.iinfo(np.int64).min
+
+
+def _to_python_safe(df: DataFrame) -> tuple[DataFrame, list[str], list[str]]:
+    """Prepare rows for a pandas step and remember how to undo it.
+
+    Timestamps travel as microsecond longs (decoded clocks can lie beyond the
+    years pandas holds), and floating columns get a NaN flag, since a NaN
+    coming back from pandas would arrive as NULL.
+    """
+    stamps = [f.name for f in df.schema.fields if isinstance(f.dataType, T.TimestampType)]
+    floats = [f.name for f in df.schema.fields
+              if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
+    cols = [F.unix_micros(c).alias(c) if c in stamps else F.col(c) for c in df.columns]
+    flags = [F.coalesce(F.isnan(c), F.lit(False)).alias(f"_nan_{c}") for c in floats]
+    return df.select(*cols, *flags), stamps, floats
+
+
+def _from_python_safe(df: DataFrame, stamps: list[str], floats: list[str]) -> DataFrame:
+    out = [c for c in df.columns if not c.startswith("_nan_")]
+    nan = F.lit(float("nan"))
+    return df.select(*[F.timestamp_micros(c).alias(c) if c in stamps
+                       else F.when(F.col(f"_nan_{c}"), nan).otherwise(F.col(c)).alias(c)
+                       if c in floats else F.col(c) for c in out])
 # The carry table joins back by broadcast when it has at most this many rows.
 BROADCAST_ROWS = 1_000_000
 
@@ -81,10 +104,7 @@ def prior_running(df: DataFrame, keys: list[str], order: list[str], value: str,
     spark = df.sparkSession
     sess.ensure_checkpoint_dir(spark)
     n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Timestamps cross into Python as microsecond longs: decoded clocks can
-    # lie beyond the years pandas timestamps hold.
-    stamps = [f.name for f in df.schema.fields if isinstance(f.dataType, T.TimestampType)]
-    df = df.select(*[F.unix_micros(c).alias(c) if c in stamps else F.col(c) for c in df.columns])
+    df, stamps, floats = _to_python_safe(df)
     schema = T.StructType(list(df.schema.fields) + [
         T.StructField("_chunk", T.IntegerType()), T.StructField("_local_prior", T.LongType())])
     scanned = (df.repartitionByRange(n, *keys, *order).sortWithinPartitions(*keys, *order)
@@ -104,11 +124,99 @@ def prior_running(df: DataFrame, keys: list[str], order: list[str], value: str,
     else:
         combined = F.col("_local_prior") + F.coalesce(F.col("_before"), F.lit(0))
     result = joined.withColumn(out, combined.cast("long")).drop("_chunk", "_local_prior", "_before")
-    return result.select(*[F.timestamp_micros(c).alias(c) if c in stamps else F.col(c)
-                           for c in result.columns])
+    return _from_python_safe(result, stamps, floats)
 
 
 def prior_running_max(df: DataFrame, order: list[str], value: str, out: str,
                       chunks: int | None = None) -> DataFrame:
     """Max of ``value`` over all rows strictly earlier in ``order`` (NULL if none)."""
     return prior_running(df, [], order, value, out, "max", chunks)
+
+
+def _rolling_chunk(keys: list[str], value: str, rows: int, context: dict):
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(batches), ignore_index=True)
+        if pdf.empty:
+            return
+        chunk = int(pdf["_chunk"].iloc[0])
+        v = pdf[value].to_numpy(dtype=np.float64)
+        n = len(v)
+        k = list(zip(*[pdf[c].tolist() for c in keys]))
+        idx = np.arange(n)
+        starts = np.ones(n, dtype=bool)
+        starts[1:] = [a != b for a, b in zip(k[1:], k[:-1])]
+        pos = idx - np.maximum.accumulate(np.where(starts, idx, 0))
+        nan = np.isnan(v)
+        finite = np.where(nan, 0.0, v)
+        total, count, nans = np.zeros(n), np.zeros(n), np.zeros(n)
+        for j in range(rows):
+            ok = pos >= j
+            src = np.maximum(idx - j, 0)
+            total += np.where(ok, finite[src], 0.0)
+            count += ok
+            nans += ok & nan[src]
+        ctx_key, ctx = context.get(chunk, (None, []))
+        if ctx and k[0] == ctx_key:
+            ctx = np.asarray(ctx, dtype=np.float64)[::-1]  # newest first
+            ctx_nan = np.isnan(ctx)
+            ctx_sum = np.concatenate(([0.0], np.cumsum(np.where(ctx_nan, 0.0, ctx))))
+            ctx_nans = np.concatenate(([0], np.cumsum(ctx_nan)))
+            first = (idx < n) & (np.cumsum(starts) == 1)
+            need = np.clip(rows - 1 - pos, 0, len(ctx))
+            need = np.where(first, need, 0)
+            total += ctx_sum[need]
+            count += need
+            nans += ctx_nans[need]
+        mean = np.where(nans > 0, 0.0, total / np.maximum(count, 1))
+        yield pdf.drop(columns=["_chunk"]).assign(_rolling=mean, _nan__rolling=nans > 0)
+    return scan
+
+
+def rolling_mean(df: DataFrame, keys: list[str], order: list[str], value: str, out: str,
+                 rows: int = 10, chunks: int | None = None) -> DataFrame:
+    """Add ``out``: the mean of ``value`` over each row and the ``rows - 1`` before
+    it with the same keys, in ``order`` (NaN when any of them is NaN).
+
+    Rows equal in keys and order must be exact copies. The first key of each
+    chunk continues from the last ``rows - 1`` values of that key in earlier
+    chunks; that context has at most one entry per chunk, so it is collected
+    and shipped with the scan.
+    """
+    spark = df.sparkSession
+    sess.ensure_checkpoint_dir(spark)
+    n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df, stamps, floats = _to_python_safe(df)
+    chunked = (df.repartitionByRange(n, *keys, *order)
+               .withColumn("_chunk", F.spark_partition_id()).checkpoint())
+    key = F.struct(*[F.col(c) for c in keys])
+    ends = (chunked.groupBy("_chunk").agg(F.min(key).alias("_first"), F.max(key).alias("_last"))
+            .collect())
+    last_of = {r["_chunk"]: tuple(r["_last"]) for r in ends}
+    first_of = {r["_chunk"]: tuple(r["_first"]) for r in ends}
+    newest = Window.partitionBy("_chunk").orderBy(*[F.col(c).desc() for c in order])
+    last_rows = chunked.join(
+        spark.createDataFrame([(c, *k) for c, k in last_of.items()], ["_chunk", *keys]),
+        ["_chunk", *keys], "left_semi")
+    tails: dict[int, list[float]] = {}
+    for r in (last_rows.withColumn("_rn", F.row_number().over(newest))
+              .where(F.col("_rn") < rows).select("_chunk", "_rn", value).collect()):
+        tails.setdefault(r["_chunk"], []).append((r["_rn"], r[value]))
+    tails = {c: [x for _, x in sorted(vals, reverse=True)] for c, vals in tails.items()}
+    context = {}
+    for c in sorted(first_of):
+        want, ctx = first_of[c], []
+        for prev in range(c - 1, -1, -1):
+            if last_of.get(prev) != want:
+                break
+            ctx = tails.get(prev, []) + ctx
+            if len(ctx) >= rows - 1 or first_of.get(prev) != want:
+                break
+        if ctx:
+            context[c] = (want, ctx[-(rows - 1):])
+    schema = T.StructType([f for f in chunked.schema.fields if f.name != "_chunk"]
+                          + [T.StructField("_rolling", T.DoubleType()),
+                             T.StructField("_nan__rolling", T.BooleanType())])
+    scanned = (chunked.sortWithinPartitions(*keys, *order)
+               .mapInPandas(_rolling_chunk(keys, value, rows, context), schema))
+    result = _from_python_safe(scanned, stamps, [*floats, "_rolling"])
+    return result.withColumnRenamed("_rolling", out)

@@ -61,3 +61,23 @@ def test_consumer_lag_counts_out_of_order_arrivals(spark):
         arrived = [o for (pp, o), ts in distinct.items() if pp == p and ts <= trig]
         read = [o for o in arrived if o < end]
         assert got[(b, p)] == (len(arrived), len(read), len(arrived) - len(read)), (b, p)
+
+
+def test_rolling_mean_across_chunks_matches_brute_force(spark):
+    from telemetra.operators.ordered import rolling_mean
+    rnd = random.Random(3)
+    rows = []
+    for i in range(2500):
+        key = "hot" if i % 4 else rnd.choice(["a", "b", "c"])
+        value = float("nan") if i % 97 == 0 else round(rnd.uniform(0, 20), 2)
+        rows.append((key, i, value))
+    df = spark.createDataFrame(rows, "k string, pos long, v double")
+    got = {(r.k, r.pos): r.m for r in rolling_mean(df, ["k"], ["pos"], "v", "m", 10, chunks=9).collect()}
+    pdf = pd.DataFrame(rows, columns=["k", "pos", "v"]).sort_values(["k", "pos"])
+    for key, grp in pdf.groupby("k"):
+        vals = grp.v.tolist()
+        for i, pos in enumerate(grp.pos):
+            window = vals[max(0, i - 9): i + 1]
+            want = float("nan") if any(x != x for x in window) else sum(window) / len(window)
+            m = got[(key, pos)]
+            assert (m != m and want != want) or abs(m - want) < 1e-9, (key, pos, m, want)

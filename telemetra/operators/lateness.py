@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from telemetra.functions.labels import MICROS_PER_MINUTE
 from telemetra.operators.ordered import prior_running_max
 
 ARRIVAL_ORDER = ["timestamp", "partition", "offset", "topic"]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetra import session as sess
-from telemetra.functions.codec import READING_COLUMNS, decode_messages, is_json_object
+from telemetra.functions.codec import decode_messages, is_json_object
 from telemetra.operators import activity, dedupe, fleet, payload_audit, topic_audit
 from telemetra.operators.cleaning import clean_readings, rejection_reason
 from telemetra.operators.windows import sliding_window_stats as sliding_stats

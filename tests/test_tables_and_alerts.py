@@ -120,3 +120,17 @@ def test_scan_reads_only_needed_columns(spark):
 def test_top_devices_limit_runs_before_the_shuffle(spark):
     plan = _plan(topic_jobs.top_devices_daily(spark, sf_dir("sf0.001")))
     assert "WindowGroupLimit" in plan
+
+
+def test_active_device_estimate_is_within_its_error(spark):
+    folder = sf_dir("sf0.01")
+    # dates as day numbers: some decoded clocks lie beyond the years Python dates hold
+    est = {r.day: (r.devices, r.readings) for r in topic_jobs.approx_daily_active_devices(spark, folder)
+           .select(F.unix_date("date").alias("day"), "devices", "readings").collect()}
+    clean = topic_jobs._clean(spark, folder).where("device_id IS NOT NULL AND event_time IS NOT NULL")
+    exact = {r.day: (r.d, r.n) for r in clean.groupBy(F.unix_date(F.to_date("event_time")).alias("day"))
+             .agg(F.count_distinct("device_id").alias("d"), F.count(F.lit(1)).alias("n")).collect()}
+    assert set(est) == set(exact)
+    for day, (devices, readings) in est.items():
+        assert readings == exact[day][1]
+        assert abs(devices - exact[day][0]) <= 0.1 * exact[day][0]

@@ -137,15 +137,21 @@ def update_report(spark: SparkSession, report_path: str, archived: DataFrame,
     """Recompute the report for the dates present in ``new_readings`` only.
 
     The device-days of those dates are recomputed from the archive and the new
-    readings together; rows of other dates are kept as stored. The updated
-    report is checkpointed before it replaces the files it was read from.
+    readings together; rows of other dates are kept as stored. When
+    ``archived`` carries a ``date`` partition column (see
+    :func:`telemetra.sources.archive.write_archive_by_day`), the join on the
+    affected dates prunes the archive's other days at run time (dynamic
+    partition pruning), so only those days are read. The updated report is
+    checkpointed before it replaces the files it was read from.
     """
     sess.ensure_checkpoint_dir(spark)
     affected = (new_readings.where(F.col("event_time").isNotNull())
                 .select(F.to_date("event_time").alias("date")).distinct())
-    scoped = (archived.unionByName(new_readings)
-              .withColumn("date", F.to_date("event_time"))
-              .join(affected, "date", "left_semi")
+    if "date" not in archived.columns:
+        archived = archived.withColumn("date", F.to_date("event_time"))
+    fresh = new_readings.withColumn("date", F.to_date("event_time"))
+    scoped = (archived.select(*READING_COLUMNS, "date").join(affected, "date", "left_semi")
+              .unionByName(fresh.select(*READING_COLUMNS, "date").join(affected, "date", "left_semi"))
               .select(*READING_COLUMNS))
     recomputed = ops.trimmed_p95(scoped, threshold)
     kept = archive.read_report_csv(spark, report_path).join(affected, "date", "left_anti")

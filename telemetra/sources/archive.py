@@ -7,6 +7,12 @@ from pyspark.sql import types as T
 
 from telemetra.functions.codec import READING_SCHEMA
 
+# A clean-reading archive laid out by day as well: the reading columns and the
+# UTC date of the event time, usable as a partition column.
+ARCHIVE_BY_DAY_SCHEMA = T.StructType(list(READING_SCHEMA.fields) + [
+    T.StructField("date", T.DateType()),
+])
+
 # Declared layout of the window statistics table.
 WINDOW_STATS_SCHEMA = T.StructType([
     T.StructField("window", T.StructType([
@@ -67,6 +73,22 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return read_with_schema(spark, path, READING_SCHEMA)
 
 
+def write_archive_by_day(readings: DataFrame, path: str, mode: str = "append") -> None:
+    """Write readings partitioned by UTC date and device id.
+
+    Jobs that touch a few days (the incremental report) then read only those
+    days' folders: a filter or a join on ``date`` prunes the others.
+    """
+    from pyspark.sql import functions as F
+    dated = readings.withColumn("date", F.to_date("event_time"))
+    write_partitioned(dated, path, ["date", "device_id"], mode)
+
+
+def read_archive_by_day(spark: SparkSession, path: str) -> DataFrame:
+    """Read an archive written by :func:`write_archive_by_day`, date included."""
+    return read_with_schema(spark, path, ARCHIVE_BY_DAY_SCHEMA)
+
+
 def read_window_stats(spark: SparkSession, path: str) -> DataFrame:
     """Read a window statistics table written partitioned by device and label."""
     return read_with_schema(spark, path, WINDOW_STATS_SCHEMA)

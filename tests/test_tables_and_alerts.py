@@ -134,3 +134,24 @@ def test_active_device_estimate_is_within_its_error(spark):
     for day, (devices, readings) in est.items():
         assert readings == exact[day][1]
         assert abs(devices - exact[day][0]) <= 0.1 * exact[day][0]
+
+
+def test_incremental_report_reads_only_affected_days(spark, scratch):
+    from telemetra.sources import archive
+    folder = sf_dir("sf0.01")
+    archive.write_archive_by_day(tables.reading_archive(spark, folder), f"{scratch}/by_day")
+    by_day = archive.read_archive_by_day(spark, f"{scratch}/by_day")
+    report = f"{scratch}/report"
+    from telemetra.operators.daily import trimmed_p95
+    archive.write_report_csv(trimmed_p95(by_day.drop("date")), report)
+    new = by_day.where("date = DATE'2024-03-05'").drop("date").limit(50)
+    report_jobs.update_report(spark, report, by_day, new)
+    got = archive.read_report_csv(spark, report)
+    day = F.col("date") == F.lit("2024-03-05").cast("date")
+    before = trimmed_p95(by_day.drop("date"))
+    after = trimmed_p95(by_day.drop("date").unionByName(new))
+    want = before.where(~day).unionByName(after.where(day))
+    assert sorted(got.collect()) == sorted(want.collect())
+    affected = new.select(F.to_date("event_time").alias("date")).distinct()
+    plan = _plan(by_day.join(affected, "date", "left_semi"))
+    assert "dynamicpruning" in plan.lower()

@@ -69,3 +69,29 @@ SELECT device_id, CAST(event_time AS DATE) AS date, count(*) AS readings,
        max(event_time) AS last_event_time
 FROM clean WHERE event_time IS NOT NULL GROUP BY 1, 2
 """
+
+
+def device_state_writer(messages: DataFrame, table_path: str, checkpoint_path: str,
+                        trigger: str | None = DEFAULT_TRIGGER) -> DataStreamWriter:
+    """Stream writer keeping the current-state table of devices up to date.
+
+    Each batch appends, per device, its newest reading and its reading count
+    to the table's change log; :func:`read_device_state` merges the log (a
+    maximum and a sum per device), so batches combine in any order and a
+    retried batch replaces its own rows.
+    """
+    from telemetra.operators.activity import latest_state_changes
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        keyed_table.append_changes(latest_state_changes(batch), table_path, batch_id)
+
+    clean = clean_readings(decode_messages(messages, keep=("timestamp", "partition", "offset")))
+    writer = (clean.writeStream.option("checkpointLocation", checkpoint_path)
+              .foreachBatch(upsert))
+    return with_trigger(writer, trigger)
+
+
+def read_device_state(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current state of every device from the change log."""
+    from telemetra.operators.activity import merge_latest_states
+    return merge_latest_states(keyed_table.read_changes(spark, table_path))

@@ -74,3 +74,11 @@ def test_archive_resumes_without_loss_or_repeat(spark, scratch):
     rows = archive.read_archive(spark, f"{scratch}/out")
     assert rows.count() == 7
     assert rows.select(F.count_distinct("event_time")).first()[0] == 7
+
+
+def test_device_state_stream_merges_batches(spark, scratch):
+    from telemetra.streaming.counts_stream import device_state_writer, read_device_state
+    run_batches(spark, scratch, BATCHES,
+                lambda s, o, c: device_state_writer(s, o, c, trigger=None))
+    row = read_device_state(spark, f"{scratch}/out").first()
+    assert row.readings == 7 and row.event_time.timestamp() == T0 + 400

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from telemetra import session as sess
 from telemetra.functions.codec import decode_messages, is_json_object
-from telemetra.operators import activity, dedupe, fleet, payload_audit, topic_audit
+from telemetra.operators import activity, dedupe, fleet, lateness, payload_audit, topic_audit
 from telemetra.operators.cleaning import clean_readings, rejection_reason
 from telemetra.operators.windows import sliding_window_stats as sliding_stats
-from telemetra.sources import archive, tables
+from telemetra.sources import archive, keyed_table, tables
 
 POSITION = ("topic", "partition", "offset", "timestamp")
 
@@ -447,7 +447,6 @@ SELECT device_id, event_time, event_duration, temperature, status, readings FROM
 
 def latest_device_state(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """The most recent clean reading of each device, kept in a current-state table."""
-    from telemetra.sources import keyed_table
     clean = _clean(spark, folder, keep=("timestamp", "partition", "offset"))
     target = path or sess.scratch_path(spark, "device-state")
     keyed_table.append_changes(activity.latest_state_changes(clean), target, batch_id=0)
@@ -517,9 +516,7 @@ FROM w WHERE max_before IS NOT NULL AND epoch_us(event_time) < max_before - 6000
 
 def late_reading_audit(spark: SparkSession, folder: str, delay_seconds: float = 60.0) -> DataFrame:
     """Clean readings behind a one-minute watermark taken in broker arrival order."""
-    from telemetra.operators.lateness import late_reading_audit as audit
-    clean = _clean(spark, folder, keep=POSITION)
-    return audit(clean, delay_seconds)
+    return lateness.late_reading_audit(_clean(spark, folder, keep=POSITION), delay_seconds)
 
 
 def streaming_late_drop(spark: SparkSession, folder: str, trigger_seconds: float = 60.0,
@@ -528,6 +525,5 @@ def streaming_late_drop(spark: SparkSession, folder: str, trigger_seconds: float
 
     Records are taken as read by one-minute triggers in broker-time order.
     """
-    from telemetra.operators.lateness import streaming_late_drop as model
-    clean = _clean(spark, folder, keep=POSITION)
-    return model(clean, trigger_seconds, delay_seconds)
+    return lateness.streaming_late_drop(_clean(spark, folder, keep=POSITION),
+                                        trigger_seconds, delay_seconds)

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from telemetra import session as sess
 from telemetra.functions.codec import decode_messages
 from telemetra.functions.labels import utc_date
+from telemetra.operators.activity import latest_state_changes, merge_latest_states
 from telemetra.operators.cleaning import clean_readings
 from telemetra.sources import keyed_table
 from telemetra.sources.topic import read_topic_dump_stream
@@ -80,8 +81,6 @@ def device_state_writer(messages: DataFrame, table_path: str, checkpoint_path: s
     maximum and a sum per device), so batches combine in any order and a
     retried batch replaces its own rows.
     """
-    from telemetra.operators.activity import latest_state_changes
-
     def upsert(batch: DataFrame, batch_id: int) -> None:
         keyed_table.append_changes(latest_state_changes(batch), table_path, batch_id)
 
@@ -93,5 +92,4 @@ def device_state_writer(messages: DataFrame, table_path: str, checkpoint_path: s
 
 def read_device_state(spark: SparkSession, table_path: str) -> DataFrame:
     """The current state of every device from the change log."""
-    from telemetra.operators.activity import merge_latest_states
     return merge_latest_states(keyed_table.read_changes(spark, table_path))

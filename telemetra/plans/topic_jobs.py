@@ -527,3 +527,22 @@ def streaming_late_drop(spark: SparkSession, folder: str, trigger_seconds: float
     """
     return lateness.streaming_late_drop(_clean(spark, folder, keep=POSITION),
                                         trigger_seconds, delay_seconds)
+
+
+DEVICE_CLOCK_SKEW_SQL = f"""
+WITH {DECODED_SQL},
+s AS (SELECT device_id, (epoch_us("timestamp") - epoch_us(event_time)) / 1e6 AS skew
+      FROM clean WHERE device_id IS NOT NULL AND event_time IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY skew) AS rn,
+             count(*) OVER (PARTITION BY device_id) AS n FROM s)
+SELECT device_id, any_value(n) AS readings,
+       min(skew) FILTER (WHERE rn >= ceil(0.5 * n)) AS median_skew,
+       count(*) FILTER (WHERE skew < 0) / any_value(n) AS ahead_share,
+       count(*) FILTER (WHERE skew < -86400) AS far_ahead
+FROM r GROUP BY device_id
+"""
+
+
+def device_clock_skew(spark: SparkSession, folder: str) -> DataFrame:
+    """Per device: median broker-minus-event delay, share ahead, and far-ahead readings."""
+    return activity.device_clock_skew(_clean(spark, folder, keep=("timestamp",)))

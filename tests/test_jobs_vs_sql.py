@@ -62,6 +62,8 @@ ODD = [
     (progress_jobs.stream_watermark_delay, progress_jobs.STREAM_WATERMARK_DELAY_SQL),
     (progress_jobs.stream_offset_progress, progress_jobs.STREAM_OFFSET_PROGRESS_SQL),
     (progress_jobs.consumer_lag_by_partition, progress_jobs.CONSUMER_LAG_BY_PARTITION_SQL),
+    (progress_jobs.stream_state_size_hourly, progress_jobs.STREAM_STATE_SIZE_HOURLY_SQL),
+    (topic_jobs.device_clock_skew, topic_jobs.DEVICE_CLOCK_SKEW_SQL),
     (report_jobs.topic_to_trimmed_p95, report_jobs.TOPIC_TO_TRIMMED_P95_SQL),
     (report_jobs.upsert_daily_percentile_report, report_jobs.UPSERT_DAILY_PERCENTILE_REPORT_SQL),
     (archive_stream.clean_event_archive, archive_stream.CLEAN_EVENT_ARCHIVE_SQL),

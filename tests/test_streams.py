@@ -82,3 +82,12 @@ def test_device_state_stream_merges_batches(spark, scratch):
                 lambda s, o, c: device_state_writer(s, o, c, trigger=None))
     row = read_device_state(spark, f"{scratch}/out").first()
     assert row.readings == 7 and row.event_time.timestamp() == T0 + 400
+
+
+def test_dedupe_stream_drops_a_retry_in_a_later_batch(spark, scratch):
+    from telemetra.streaming.dedupe_stream import dedupe_writer
+    run_batches(spark, scratch, [[10, 70], [10, 130], [70, 200]],
+                lambda s, o, c: dedupe_writer(s, o, c, trigger=None))
+    times = sorted(r.event_time.timestamp() - T0
+                   for r in archive.read_archive(spark, f"{scratch}/out").collect())
+    assert times == [10, 70, 130, 200]

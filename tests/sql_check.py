@@ -80,10 +80,10 @@ def _close(a, b) -> bool:
     return a == b
 
 
-def assert_same_rows(spark_rows: list[tuple], oracle_rows: list[tuple]) -> None:
-    assert len(spark_rows) == len(oracle_rows), (len(spark_rows), len(oracle_rows))
+def assert_same_rows(spark_rows: list[tuple], expected_rows: list[tuple]) -> None:
+    assert len(spark_rows) == len(expected_rows), (len(spark_rows), len(expected_rows))
     left = sorted(spark_rows, key=_key)
-    right = sorted(oracle_rows, key=_key)
+    right = sorted(expected_rows, key=_key)
     bad = [(a, b) for a, b in zip(left, right) if not _close(a, b)]
     assert not bad, bad[:5]
 

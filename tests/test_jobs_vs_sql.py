@@ -10,7 +10,7 @@ import pytest
 from telemetra.plans import archive_jobs, minute_jobs, progress_jobs, report_jobs, topic_jobs
 from telemetra.streaming import alerts_stream, archive_stream, counts_stream, dedupe_stream, window_stream
 from tests.conftest import sf_dir
-from tests.oracle import assert_matches_sql
+from tests.sql_check import assert_matches_sql
 
 ODD = [
     (archive_jobs.minute_window_stats_batch, archive_jobs.MINUTE_WINDOW_STATS_BATCH_SQL),

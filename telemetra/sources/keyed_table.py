@@ -52,3 +52,16 @@ def read_latest(spark: SparkSession, path: str, keys: list[str],
                            *[F.col(f"_row.{c}").alias(c) for c in cols if c not in keys]
                            ).select(*cols)
 
+
+
+def compact(spark: SparkSession, path: str, keys: list[str], target: str,
+            schema: T.StructType | None = None) -> None:
+    """Write the current rows of the table at ``path`` as a new one-batch log.
+
+    The new log, at ``target``, holds one row per key under the latest batch
+    id, so readers resolve it without scanning the old batches.
+    """
+    changes = read_changes(spark, path, schema)
+    last = changes.select(F.max(BATCH_COLUMN)).first()[0]
+    current = read_latest(spark, path, keys, schema)
+    append_changes(current, target, 0 if last is None else int(last))

@@ -32,21 +32,29 @@ COUNTS_SCHEMA = T.StructType([
 ])
 
 
-def daily_counts(messages: DataFrame) -> DataFrame:
-    """Per device and UTC date: clean readings and the latest event time."""
+def daily_counts(messages: DataFrame, delay: str | None = None) -> DataFrame:
+    """Per device and UTC date: clean readings and the latest event time.
+
+    Without ``delay`` the state keeps every device-day seen; with it (for
+    example ``"2 days"``) a day's counts leave the state once the event-time
+    watermark passes the day, and later readings of that day are dropped.
+    """
     clean = clean_readings(decode_messages(messages)).where(F.col("event_time").isNotNull())
+    if delay:
+        clean = clean.withWatermark("event_time", delay)
     return (clean.groupBy("device_id", utc_date(F.col("event_time")).alias("date"))
             .agg(F.count(F.lit(1)).alias("readings"),
                  F.max("event_time").alias("last_event_time")))
 
 
 def daily_counts_writer(messages: DataFrame, table_path: str, checkpoint_path: str,
-                        trigger: str | None = DEFAULT_TRIGGER) -> DataStreamWriter:
+                        trigger: str | None = DEFAULT_TRIGGER,
+                        delay: str | None = None) -> DataStreamWriter:
     """Stream writer upserting changed device-day totals into the keyed table."""
     def upsert(batch: DataFrame, batch_id: int) -> None:
         keyed_table.append_changes(batch, table_path, batch_id)
 
-    writer = (daily_counts(messages).writeStream.outputMode("update")
+    writer = (daily_counts(messages, delay).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_path).foreachBatch(upsert))
     return with_trigger(writer, trigger)
 

@@ -155,3 +155,12 @@ def test_incremental_report_reads_only_affected_days(spark, scratch):
     affected = new.select(F.to_date("event_time").alias("date")).distinct()
     plan = _plan(by_day.join(affected, "date", "left_semi"))
     assert "dynamicpruning" in plan.lower()
+
+
+def test_keyed_table_compaction_keeps_current_rows(spark, scratch):
+    path = f"{scratch}/kt"
+    keyed_table.append_changes(spark.createDataFrame([("a", 1), ("b", 1)], "k string, v int"), path, 0)
+    keyed_table.append_changes(spark.createDataFrame([("a", 2)], "k string, v int"), path, 4)
+    keyed_table.compact(spark, path, ["k"], f"{scratch}/compacted")
+    got = keyed_table.read_changes(spark, f"{scratch}/compacted")
+    assert sorted((r.k, r.v, r.batch_id) for r in got.collect()) == [("a", 2, 4), ("b", 1, 4)]

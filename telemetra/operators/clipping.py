@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from telemetra import session as sess
 from telemetra.functions.codec import READING_COLUMNS
 from telemetra.operators.daily import (DAY_KEYS, DEFAULT_SIGMAS, DEFAULT_THRESHOLD,
-                                       busy_device_days, device_days, exact_percentile, in_band)
+                                       busy_device_days, device_days, in_band)
+from telemetra.operators.ordered import exact_percentiles
 
 RESULT_COLUMNS = [*DAY_KEYS, "passes", "kept", "p95"]
 
@@ -30,6 +31,7 @@ def iterative_sigma_clip_p95(readings: DataFrame, threshold: int = DEFAULT_THRES
     busy = busy_device_days(readings, threshold, identity).select(*DAY_KEYS)
     current = (device_days(readings).select(*DAY_KEYS, "event_duration")
                .join(busy, DAY_KEYS, "left_semi").checkpoint())
+    finished_rows: list[DataFrame] = []
     finished: list[DataFrame] = []
     passes = 0
     while not current.isEmpty():
@@ -43,20 +45,19 @@ def iterative_sigma_clip_p95(readings: DataFrame, threshold: int = DEFAULT_THRES
                    .agg(F.first("_n").alias("_n"), F.count_if("_in").alias("_kept"))
                    .checkpoint())
         done = outcome.where((F.col("_kept") == F.col("_n")) & (F.col("_n") > 0))
-        finished.append(
-            current.join(done, DAY_KEYS, "inner")
-            .groupBy(*DAY_KEYS)
-            .agg(F.lit(passes).alias("passes"),
-                 F.count(F.lit(1)).alias("kept"),
-                 exact_percentile("event_duration", probability).alias("p95")))
+        finished.append(done.select(*DAY_KEYS, F.lit(passes).alias("passes"),
+                                    F.col("_n").alias("kept")))
+        finished_rows.append(current.join(done.select(*DAY_KEYS), DAY_KEYS, "left_semi"))
         shrinking = outcome.where((F.col("_kept") > 0) & (F.col("_kept") < F.col("_n")))
         current = (marked.where("_in").select(*DAY_KEYS, "event_duration")
                    .join(shrinking, DAY_KEYS, "left_semi").checkpoint())
     if not finished:
         schema = "device_id string, date date, passes int, kept bigint, p95 double"
         return readings.sparkSession.createDataFrame([], schema)
-    result = finished[0]
-    for part in finished[1:]:
-        result = result.unionByName(part)
-    return result.select(*DAY_KEYS, F.col("passes").cast("int").alias("passes"),
-                         F.col("kept").cast("long").alias("kept"), "p95")
+    meta, rows = finished[0], finished_rows[0]
+    for part, part_rows in zip(finished[1:], finished_rows[1:]):
+        meta, rows = meta.unionByName(part), rows.unionByName(part_rows)
+    p95 = exact_percentiles(rows, DAY_KEYS, "event_duration", {"p95": probability})
+    return meta.join(p95, DAY_KEYS).select(
+        *DAY_KEYS, F.col("passes").cast("int").alias("passes"),
+        F.col("kept").cast("long").alias("kept"), "p95")

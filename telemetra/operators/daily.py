@@ -117,7 +117,12 @@ def approx_percentile(x: Column, probability: float = 0.95,
 
 
 def exact_percentile(column: str, probability: float) -> Column:
-    """The ceil(p n)-th smallest value: the smallest v with at least p n values <= v."""
+    """The ceil(p n)-th smallest value: the smallest v with at least p n values <= v.
+
+    An aggregate that keeps a count per distinct value of each group; use it
+    where groups are bounded (one row per micro-batch, say), and
+    :func:`telemetra.operators.ordered.exact_percentiles` for readings.
+    """
     return F.expr(f"percentile_disc({probability}) WITHIN GROUP (ORDER BY `{column}`)")
 
 
@@ -144,12 +149,16 @@ def daily_p95_untrimmed(readings: DataFrame, probability: float = 0.95,
 
 
 def daily_duration_percentiles_exact(readings: DataFrame) -> DataFrame:
-    """Per device-day, exact p50, p90, p95 and p99 of the non-NaN durations."""
-    return (device_days(readings)
-            .where(~F.isnan("event_duration"))
-            .groupBy(*DAY_KEYS)
-            .agg(*[exact_percentile("event_duration", p).alias(name)
-                   for name, p in (("p50", 0.5), ("p90", 0.9), ("p95", 0.95), ("p99", 0.99))]))
+    """Per device-day, exact p50, p90, p95 and p99 of the non-NaN durations.
+
+    Computed from value counts and a distributed running count (see
+    :func:`telemetra.operators.ordered.exact_percentiles`), so a device-day
+    with very many distinct durations is not held in one task's memory.
+    """
+    from telemetra.operators.ordered import exact_percentiles
+    kept = device_days(readings).where(~F.isnan("event_duration"))
+    return exact_percentiles(kept.select(*DAY_KEYS, "event_duration"), DAY_KEYS, "event_duration",
+                             {"p50": 0.5, "p90": 0.9, "p95": 0.95, "p99": 0.99})
 
 
 def flatline_device_days(readings: DataFrame, min_readings: int = 20) -> DataFrame:

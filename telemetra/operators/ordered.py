@@ -220,3 +220,39 @@ def rolling_mean(df: DataFrame, keys: list[str], order: list[str], value: str, o
                .mapInPandas(_rolling_chunk(keys, value, rows, context), schema))
     result = _from_python_safe(scanned, stamps, [*floats, "_rolling"])
     return result.withColumnRenamed("_rolling", out)
+
+
+# Largest number of distinct values per group for which the running count is
+# taken with a plain window over the group's value counts.
+WINDOW_DISTINCT_LIMIT = 1_000_000
+
+
+def exact_percentiles(df: DataFrame, keys: list[str], value: str,
+                      probabilities: dict[str, float]) -> DataFrame:
+    """Per group, the ceil(p n)-th smallest ``value`` for each named probability.
+
+    Rows are first counted per (group, value), a shuffle keyed by the value
+    too, so one large group is spread over many tasks; a percentile is the
+    value whose running count in value order first reaches ceil(p n). The
+    running count is a window over each group's value counts when no group
+    has more than ``WINDOW_DISTINCT_LIMIT`` distinct values (checked first),
+    and the chunked scan otherwise, so memory per task stays bounded however
+    large or varied a group is. NULL values are ignored.
+    """
+    counts = (df.where(F.col(value).isNotNull()).groupBy(*keys, value)
+              .agg(F.count(F.lit(1)).alias("_n")))
+    widest = counts.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    if widest <= WINDOW_DISTINCT_LIMIT:
+        earlier = (Window.partitionBy(*keys).orderBy(value)
+                   .rowsBetween(Window.unboundedPreceding, -1))
+        running = counts.withColumn("_below", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    else:
+        running = prior_running(counts, keys, [value], "_n", "_below", "sum")
+    totals = counts.groupBy(*keys).agg(F.sum("_n").alias("_total"))
+    ranked = running.join(totals, keys)
+    picks = []
+    for name, p in probabilities.items():
+        rank = F.ceil(F.lit(p) * F.col("_total"))
+        hit = (F.col("_below") < rank) & (F.col("_below") + F.col("_n") >= rank)
+        picks.append(F.max(F.when(hit, F.col(value))).alias(name))
+    return ranked.groupBy(*keys).agg(*picks)

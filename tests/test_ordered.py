@@ -81,3 +81,21 @@ def test_rolling_mean_across_chunks_matches_brute_force(spark):
             want = float("nan") if any(x != x for x in window) else sum(window) / len(window)
             m = got[(key, pos)]
             assert (m != m and want != want) or abs(m - want) < 1e-9, (key, pos, m, want)
+
+
+def test_exact_percentiles_both_ways_match_brute_force(spark, monkeypatch):
+    import math
+    from telemetra.operators import ordered
+    rnd = random.Random(5)
+    rows = [("hot" if i % 3 else rnd.choice(["a", "b"]), rnd.random() * 100) for i in range(3000)]
+    rows += [("hot", 50.0)] * 40
+    df = spark.createDataFrame(rows, "k string, v double")
+    probs = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
+    want = {}
+    for key in {k for k, _ in rows}:
+        vals = sorted(v for k, v in rows if k == key)
+        want[key] = tuple(vals[math.ceil(p * len(vals)) - 1] for p in probs.values())
+    window_way = {r.k: (r.p50, r.p95, r.p99) for r in ordered.exact_percentiles(df, ["k"], "v", probs).collect()}
+    monkeypatch.setattr(ordered, "WINDOW_DISTINCT_LIMIT", 10)
+    scan_way = {r.k: (r.p50, r.p95, r.p99) for r in ordered.exact_percentiles(df, ["k"], "v", probs).collect()}
+    assert window_way == want and scan_way == want

@@ -45,6 +45,8 @@ def _from_python_safe(df: DataFrame, stamps: list[str], floats: list[str]) -> Da
     return df.select(*[F.timestamp_micros(c).alias(c) if c in stamps
                        else F.when(F.col(f"_nan_{c}"), nan).otherwise(F.col(c)).alias(c)
                        if c in floats else F.col(c) for c in out])
+
+
 # The carry table joins back by broadcast when it has at most this many rows.
 BROADCAST_ROWS = 1_000_000
 
@@ -68,7 +70,6 @@ def _scan_chunk(keys: list[str], value: str, op: str):
             prior = np.empty(len(pdf), dtype=np.int64)
             # running value before each row, restarting at every new key
             group = np.cumsum(starts) - 1
-            running = np.empty(len(pdf), dtype=np.int64)
             if op == "max":
                 run = pd.Series(v).groupby(group).cummax().to_numpy(dtype=np.int64)
                 if continues:

@@ -11,6 +11,7 @@ from telemetra.plans import archive_jobs, report_jobs, topic_jobs
 from telemetra.sources import keyed_table, tables
 from telemetra.streaming import alerts_stream
 from tests.conftest import sf_dir
+from tests.sql_check import assert_same_rows, rows_of_spark
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2024, 3, 11, tzinfo=UTC)
@@ -164,3 +165,27 @@ def test_keyed_table_compaction_keeps_current_rows(spark, scratch):
     keyed_table.compact(spark, path, ["k"], f"{scratch}/compacted")
     got = keyed_table.read_changes(spark, f"{scratch}/compacted")
     assert sorted((r.k, r.v, r.batch_id) for r in got.collect()) == [("a", 2, 4), ("b", 1, 4)]
+
+
+@pytest.mark.parametrize("job", [archive_jobs.busy_device_days, topic_jobs.device_activity_sessions,
+                                 topic_jobs.late_reading_audit])
+def test_results_do_not_depend_on_partitioning(spark, job):
+    folder = sf_dir("odd")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        few = rows_of_spark(job(spark, folder))
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        many = rows_of_spark(job(spark, folder))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    # equal up to the order in which partial sums were added
+    assert_same_rows(few, many)
+
+
+def test_device_filter_prunes_archive_folders(spark, scratch):
+    from telemetra.sources import archive
+    archive.write_partitioned(tables.reading_archive(spark, sf_dir("sf0.001")), f"{scratch}/a", ["device_id"])
+    df = archive.read_archive(spark, f"{scratch}/a").where(F.col("device_id") == "device_id_1")
+    plan = _plan(df)
+    assert "PartitionFilters: [isnotnull(device_id" in plan and "device_id_1" in plan

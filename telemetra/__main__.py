@@ -31,7 +31,7 @@ def _session(args: argparse.Namespace, name: str):
 
 def _stream(args: argparse.Namespace, name: str, make_writer) -> None:
     from telemetra.sources.topic import read_kafka_stream
-    spark = _session(args, name)
+    spark = sess.use_rocksdb_state(_session(args, name))
     records = read_kafka_stream(spark, args.brokers, args.topic, args.starting_offsets)
     query = make_writer(records, args.output, args.checkpoint, trigger=args.trigger).start()
     query.awaitTermination()

@@ -18,6 +18,21 @@ RUNTIME_CONF = {
 }
 
 
+# State store for stateful streams with many keys (device-minute windows,
+# de-duplication): RocksDB keeps state off the JVM heap.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> SparkSession:
+    """Keep the state of streams started from now on in RocksDB.
+
+    A query keeps the provider it was first started with; set this before
+    the first start of a checkpoint.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
+    return spark
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the jobs assume to an existing session."""
     for key, value in RUNTIME_CONF.items():

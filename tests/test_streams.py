@@ -91,3 +91,18 @@ def test_dedupe_stream_drops_a_retry_in_a_later_batch(spark, scratch):
     times = sorted(r.event_time.timestamp() - T0
                    for r in archive.read_archive(spark, f"{scratch}/out").collect())
     assert times == [10, 70, 130, 200]
+
+
+def test_window_stream_runs_on_rocksdb_state(spark, scratch):
+    from telemetra import session as sess
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    try:
+        sess.use_rocksdb_state(spark)
+        stage(spark, scratch, BATCHES)
+        source = read_topic_dump_stream(spark, f"{scratch}/src", "*.parquet", max_files_per_trigger=1)
+        run_available(minute_stats_writer(source, f"{scratch}/out", f"{scratch}/ckpt", trigger=None))
+    finally:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", before)
+    got = {r.window_start: r.num_events for r in archive.read_window_stats(spark, f"{scratch}/out").collect()}
+    assert got == {"2024-01-01 00_00": 2, "2024-01-01 00_01": 1,
+                   "2024-01-01 00_02": 1, "2024-01-01 00_03": 1}

@@ -106,3 +106,41 @@ def test_window_stream_runs_on_rocksdb_state(spark, scratch):
     got = {r.window_start: r.num_events for r in archive.read_window_stats(spark, f"{scratch}/out").collect()}
     assert got == {"2024-01-01 00_00": 2, "2024-01-01 00_01": 1,
                    "2024-01-01 00_02": 1, "2024-01-01 00_03": 1}
+
+
+def test_late_drop_model_matches_stream_on_random_batches(spark, scratch):
+    import random
+    from collections import Counter
+
+    from telemetra.functions.codec import decode_messages
+    from telemetra.operators.cleaning import clean_readings
+
+    rnd = random.Random(23)
+    batches, now = [], 0
+    for i in range(12):
+        now += 60
+        # invented readings: mostly current, some minutes late, one far behind
+        seconds = [max(0, now - rnd.choice([5, 20, 50, 90, 200, 400])) for _ in range(8)]
+        batches.append(seconds)
+    stage(spark, scratch, batches)
+    source = read_topic_dump_stream(spark, f"{scratch}/src", "*.parquet", max_files_per_trigger=1)
+    query = run_available(minute_stats_writer(source, f"{scratch}/out", f"{scratch}/ckpt", trigger=None))
+    watermark_ms = max(int(dt.datetime.fromisoformat(p["eventTime"]["watermark"].replace("Z", "+00:00"))
+                           .timestamp() * 1000) for p in query.recentProgress)
+    emitted = {r.window_start: r.num_events for r in archive.read_window_stats(spark, f"{scratch}/out").collect()}
+
+    frames = [batch_frame(spark, s, 100 * i, 60 * i) for i, s in enumerate(batches)]
+    messages = frames[0]
+    for f in frames[1:]:
+        messages = messages.unionByName(f)
+    clean = clean_readings(decode_messages(messages, keep=("topic", "partition", "offset", "timestamp")))
+    dropped = Counter(r.event_time.timestamp() - T0 for r in streaming_late_drop(clean).collect())
+    kept = Counter(s for b in batches for s in b) - dropped
+    predicted = Counter()
+    for s, n in kept.items():
+        start = T0 + (s // 60) * 60
+        if (start + 60) * 1000 <= watermark_ms:
+            label = dt.datetime.fromtimestamp(start, UTC).strftime("%Y-%m-%d %H_%M")
+            predicted[label] += n
+    assert sum(dropped.values()) > 0
+    assert emitted == dict(predicted)

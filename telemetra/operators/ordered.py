@@ -47,6 +47,17 @@ def _from_python_safe(df: DataFrame, stamps: list[str], floats: list[str]) -> Da
                        if c in floats else F.col(c) for c in out])
 
 
+def _range_chunks(df: DataFrame, columns: list[str], chunks: int | None) -> DataFrame:
+    """Range-partition on ``columns``; chunk i holds the i-th stretch of the order.
+
+    Without an explicit count AQE may merge neighbouring small ranges, which
+    keeps the chunks in order.
+    """
+    if chunks:
+        return df.repartitionByRange(chunks, *columns)
+    return df.repartitionByRange(*columns)
+
+
 # The carry table joins back by broadcast when it has at most this many rows.
 BROADCAST_ROWS = 1_000_000
 
@@ -104,11 +115,10 @@ def prior_running(df: DataFrame, keys: list[str], order: list[str], value: str,
     """
     spark = df.sparkSession
     sess.ensure_checkpoint_dir(spark)
-    n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     df, stamps, floats = _to_python_safe(df)
     schema = T.StructType(list(df.schema.fields) + [
         T.StructField("_chunk", T.IntegerType()), T.StructField("_local_prior", T.LongType())])
-    scanned = (df.repartitionByRange(n, *keys, *order).sortWithinPartitions(*keys, *order)
+    scanned = (_range_chunks(df, [*keys, *order], chunks).sortWithinPartitions(*keys, *order)
                .mapInPandas(_scan_chunk(keys, value, op), schema).checkpoint())
     part = F.max(value) if op == "max" else F.sum(value)
     earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
@@ -185,9 +195,8 @@ def rolling_mean(df: DataFrame, keys: list[str], order: list[str], value: str, o
     """
     spark = df.sparkSession
     sess.ensure_checkpoint_dir(spark)
-    n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     df, stamps, floats = _to_python_safe(df)
-    chunked = (df.repartitionByRange(n, *keys, *order)
+    chunked = (_range_chunks(df, [*keys, *order], chunks)
                .withColumn("_chunk", F.spark_partition_id()).checkpoint())
     key = F.struct(*[F.col(c) for c in keys])
     ends = (chunked.groupBy("_chunk").agg(F.min(key).alias("_first"), F.max(key).alias("_last"))

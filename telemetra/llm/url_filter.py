@@ -11,11 +11,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from telemetra.llm.bloom import bloom_filter
 from telemetra.sources.tables import read_table
 
 #: Words in host names of the advertising, spam, gambling, adult and pill sites to list.
@@ -67,44 +66,16 @@ def matching_rule(host: Column, path: Column, rules: Sequence[PathRule]) -> Colu
     return found
 
 
-def _bits(key: Column) -> list[Column]:
-    """One bit in each of the four 64-bit words of a block."""
-    return [F.shiftright(key, 6 * i).bitwiseAND(F.lit(63)).cast("int") for i in range(4)]
-
-
-def bloom_filter(keys: DataFrame, blocks: int) -> np.ndarray:
-    """Blocked Bloom filter of the hashes in column `key`: `blocks` rows of four 64-bit words."""
-    one = F.lit(1).cast("long")
-    words = [F.bit_or(F.call_function("shiftleft", one, bit)).alias(f"w{i}") for i, bit in enumerate(_bits(F.col("key")))]
-    filled = keys.groupBy(_block(F.col("key"), blocks).alias("block")).agg(*words).toPandas()
-    table = np.zeros((blocks, 4), dtype=np.int64)
-    table[filled["block"].to_numpy()] = filled[["w0", "w1", "w2", "w3"]].to_numpy()
-    return table
-
-
-def _block(key: Column, blocks: int) -> Column:
-    return F.pmod(F.shiftright(key, 24), F.lit(blocks)).cast("int")
-
-
 def listed_urls(urls: DataFrame, unwanted: DataFrame, blocks: int = 1 << 16) -> DataFrame:
     """Add `listed` to `urls` (column `url`): whether `unwanted` (column `url`) has the same page.
 
-    The filter takes 32 bytes a block whatever the list's length; about 25 listed
-    addresses a block keep false hits rare. Null urls, and those without a host,
+    `blocks` fixes the filter's size, 32 bytes each. Null urls, and those without a host,
     are never listed. Repeated rows stay.
     """
     listed = unwanted.select(canonical(F.col("url")).alias("_page")).dropna().distinct()
-    shared = urls.sparkSession.sparkContext.broadcast(
-        bloom_filter(listed.select(F.xxhash64("_page").alias("key")), blocks))
-
-    @F.pandas_udf("boolean")
-    def possible(block: pd.Series, w0: pd.Series, w1: pd.Series, w2: pd.Series, w3: pd.Series) -> pd.Series:
-        bits = np.left_shift(np.int64(1), np.stack([w0, w1, w2, w3], axis=1).astype(np.int64))
-        return pd.Series((shared.value[block.to_numpy()] & bits == bits).all(axis=1))
-
-    key = F.xxhash64("_page")
+    possible = bloom_filter(listed.select(F.xxhash64("_page").alias("key")), blocks)
     probed = urls.withColumn("_page", canonical(F.col("url"))).withColumn(
-        "_possible", possible(_block(key, blocks), *_bits(key)) & F.col("_page").isNotNull())
+        "_possible", possible(F.xxhash64("_page")) & F.col("_page").isNotNull())
     checked = probed.filter("_possible").join(listed.withColumn("listed", F.lit(True)), "_page", "left")
     passed = probed.filter("not _possible").withColumn("listed", F.lit(False))
     return (checked.withColumn("listed", F.coalesce("listed", F.lit(False))).unionByName(passed)

@@ -63,7 +63,8 @@ _POWERS = _Powers()
 class Words:
     """The words of consecutive texts: `hashes` in text order; text i of the slice
     (row `first_row + i` of the input) has those from `offsets[i]` to `offsets[i + 1]`.
-    `starts` and `ends` delimit each word in `data`, the texts' bytes as given."""
+    `starts` and `ends` delimit each word in `data`, the texts' bytes as given;
+    `text_starts` tells where each text begins there."""
 
     first_row: int
     offsets: np.ndarray
@@ -71,6 +72,7 @@ class Words:
     starts: np.ndarray
     ends: np.ndarray
     data: np.ndarray
+    text_starts: np.ndarray
 
     def __len__(self) -> int:
         return len(self.offsets) - 1
@@ -101,7 +103,7 @@ def _hash_slice(row: int, bounds: np.ndarray, data: np.ndarray) -> Words:
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_VALUES[_LOWER[data]] * up[:-1], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * down[starts])
-    return Words(row, np.searchsorted(starts, bounds), hashes, starts, ends, data)
+    return Words(row, np.searchsorted(starts, bounds), hashes, starts, ends, data, bounds[:-1])
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:

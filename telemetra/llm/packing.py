@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from string import punctuation
 
 import numpy as np
@@ -23,8 +24,8 @@ from tokenizers import Tokenizer
 
 from telemetra.sources.tables import read_table
 
-#: Distinct parts of texts whose ids a task remembers before it starts afresh.
-REMEMBERED_PARTS = 400_000
+#: Distinct parts of texts whose ids a Python worker remembers before it starts afresh.
+REMEMBERED_PARTS = 1_000_000
 #: Texts encoded together.
 TEXTS_AT_ONCE = 100
 #: Pieces gathered before they are handed to Spark.
@@ -88,6 +89,12 @@ class WordIds:
         return [b"".join(map(self.known.__getitem__, parts)) for parts in split]
 
 
+@lru_cache(maxsize=1)
+def word_ids(vocabulary: str) -> WordIds:
+    """Ids by a tokenizer file's content, kept from task to task."""
+    return WordIds(Tokenizer.from_str(vocabulary))
+
+
 class Packer:
     """Online sum-of-squares packing. A piece is (doc_id, start, ids, doc_tokens)."""
 
@@ -171,7 +178,7 @@ def pack(docs: DataFrame, tokenizer_path: str, window: int = 4096, end_id: int =
     end = np.asarray([end_id], dtype="<u4").tobytes()
 
     def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, packer = WordIds(Tokenizer.from_str(vocabulary.value)), Packer(window)
+        words, packer = word_ids(vocabulary.value), Packer(window)
         sequence = TaskContext.get().partitionId() << 40
         rows: list[tuple] = []
 

@@ -10,7 +10,8 @@ looked at under the next:
 3. rarest first, ties broken another way: candidates must share a front token
    there too, before their whole sets are compared.
 
-Candidates are first paired with one leader per token. Only sets that this
+Every set is first paired with one leader, the most typical set that it shares a
+token with. Only sets that this
 leaves in different components are then paired with each other, so a large group
 of near copies costs about one pair a document, not all pairs.
 """
@@ -104,8 +105,9 @@ def similar_sets(sets: DataFrame) -> DataFrame:
     fronts = sets.select("digest", "n", F.size("tokens").alias("shared"), F.explode("front").alias("token"))
 
     leaders = fronts.groupBy("token").agg(F.min(F.struct(F.col("n") - F.col("shared"), "digest")).alias("leader"))
-    stars = fronts.join(leaders, "token").select(F.col("leader.digest").alias("a"), F.col("digest").alias("b"))
-    links = _linked(stars.filter("a != b").distinct(), sets).checkpoint()
+    stars = (fronts.join(leaders, "token").groupBy(F.col("digest").alias("b")).agg(F.min("leader").alias("leader"))
+             .select(F.col("leader.digest").alias("a"), "b"))
+    links = _linked(stars.filter("a != b"), sets).checkpoint()
 
     joined = components(links).withColumnRenamed("node", "digest")
     fronts = fronts.join(joined, "digest", "left").withColumn("component", F.coalesce("component", "digest")).checkpoint()

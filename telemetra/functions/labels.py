@@ -36,8 +36,8 @@ def minute_index(ts: Column) -> Column:
 
 
 def normalise_status(status: Column) -> Column:
-    """Status trimmed of surrounding spaces and lower-cased."""
-    return F.lower(F.trim(status))
+    """Status trimmed of surrounding white space and lower-cased."""
+    return F.lower(F.regexp_replace(status, r"^\s+|\s+$", ""))
 
 
 def normalise_key(key: Column) -> Column:

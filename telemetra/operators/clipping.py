@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from telemetra import session as sess
 from telemetra.functions.codec import READING_COLUMNS
 from telemetra.operators.daily import (DAY_KEYS, DEFAULT_SIGMAS, DEFAULT_THRESHOLD,
-                                       busy_device_days, device_days, in_band)
+                                       busy_device_days, device_days, in_band, with_day_statistics)
 from telemetra.operators.ordered import exact_percentiles
 
 RESULT_COLUMNS = [*DAY_KEYS, "passes", "kept", "p95"]
@@ -40,7 +40,7 @@ def iterative_sigma_clip_p95(readings: DataFrame, threshold: int = DEFAULT_THRES
                  .agg(F.count(F.lit(1)).alias("_n"),
                       F.avg("event_duration").alias("avg_event_duration"),
                       F.stddev_samp("event_duration").alias("stddev_event_duration")))
-        marked = current.join(stats, DAY_KEYS).withColumn("_in", in_band(sigmas))
+        marked = with_day_statistics(current, stats).withColumn("_in", in_band(sigmas))
         outcome = (marked.groupBy(*DAY_KEYS)
                    .agg(F.first("_n").alias("_n"), F.count_if("_in").alias("_kept"))
                    .checkpoint())

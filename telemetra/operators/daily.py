@@ -67,6 +67,17 @@ def busy_device_days(readings: DataFrame, threshold: int = DEFAULT_THRESHOLD,
     return stats.select(*cols, *(["readings"] if with_counts else []))
 
 
+def with_day_statistics(readings: DataFrame, stats: DataFrame, salts: int = 32) -> DataFrame:
+    """Join readings to the statistics of their device-day.
+
+    A device-day's readings are spread over ``salts`` keys, each with a copy of
+    its one row of statistics, so a busy device-day is never one task's work.
+    """
+    spread = F.pmod(F.xxhash64(*readings.columns), F.lit(salts)).cast("int")
+    copies = stats.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return readings.withColumn("_salt", spread).join(copies, [*DAY_KEYS, "_salt"]).drop("_salt")
+
+
 def sigma_band(sigmas: float = DEFAULT_SIGMAS) -> tuple[Column, Column]:
     """Lower and upper bound of the band around the device-day mean."""
     m, s = F.col("avg_event_duration"), F.col("stddev_event_duration")
@@ -85,7 +96,7 @@ def sigma_trimmed_readings(readings: DataFrame, threshold: int = DEFAULT_THRESHO
                            identity: list[str] = READING_COLUMNS) -> DataFrame:
     """Readings of busy device-days strictly inside the band, with their z-score."""
     stats = busy_device_days(readings, threshold, identity)
-    joined = device_days(readings).join(stats, DAY_KEYS, "inner")
+    joined = with_day_statistics(device_days(readings), stats)
     return (joined.where(in_band(sigmas))
             .select(*READING_COLUMNS, "date",
                     ((F.col("event_duration") - F.col("avg_event_duration"))
@@ -98,8 +109,7 @@ def trimmed_outlier_counts(readings: DataFrame, threshold: int = DEFAULT_THRESHO
     """Per busy device-day: rows, rows kept by the band, rows removed, the band."""
     stats = busy_device_days(readings, threshold, identity)
     lower, upper = sigma_band(sigmas)
-    kept = (device_days(readings).select(*DAY_KEYS, "event_duration")
-            .join(stats, DAY_KEYS, "inner")
+    kept = (with_day_statistics(device_days(readings), stats)
             .groupBy(*DAY_KEYS)
             .agg(F.count(F.lit(1)).alias("readings"),
                  F.count_if(in_band(sigmas)).alias("kept"),

@@ -100,7 +100,8 @@ def write_report_csv(report: DataFrame, path: str, partition_by: list[str] | Non
     With ``partition_by`` only the partitions present in ``report`` are
     replaced (dynamic partition overwrite); the others stay as they are.
     """
-    writer = report.select(*REPORT_SCHEMA.fieldNames()).write.option("header", True)
+    writer = report.select(*REPORT_SCHEMA.fieldNames()).write.options(
+        header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     if partition_by:
         writer = (writer.mode("overwrite").partitionBy(*partition_by)
                   .option("partitionOverwriteMode", "dynamic"))

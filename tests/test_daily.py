@@ -95,3 +95,21 @@ def test_iterative_clip_matches_brute_force_on_archive(spark):
             if res:
                 want[key] = res
     assert want and got == want
+
+
+def test_busy_day_is_spread_over_join_keys(spark):
+    readings = one_day(spark, [1.0, 2.0, 3.0, 4.0] * 50 + [900.0])
+    trimmed = daily.sigma_trimmed_readings(readings, threshold=5)
+    assert trimmed.count() == 200
+    plan = trimmed._jdf.queryExecution().optimizedPlan().toString()
+    assert "_salt" in next(line for line in plan.splitlines() if "Join Inner" in line)
+
+
+def test_report_keeps_device_ids_as_they_are(spark, scratch):
+    from telemetra.sources.archive import REPORT_SCHEMA, read_report_csv, write_report_csv
+    day = pd.Timestamp("2024-03-04").date()
+    ids = {" device_id_5 ", "device_id_5", "\tdevice"}
+    values = {"date": day, "event_duration_p95": 1.0}
+    rows = [tuple({"device_id": i, **values}[f] for f in REPORT_SCHEMA.fieldNames()) for i in ids]
+    write_report_csv(spark.createDataFrame(rows, REPORT_SCHEMA), f"{scratch}/report")
+    assert {r.device_id for r in read_report_csv(spark, f"{scratch}/report").collect()} == ids

@@ -9,6 +9,8 @@ further identifiers, of kind `id`.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ FORMATS = {
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
+#: A character that every match has; texts without it need no further search.
+_MARKS = {"email": "@", "ip": ".", "phone": "+"}
 #: Something that may be an identifier: a run of these characters with a digit in it.
 CANDIDATE = r"(?:\G|(?<![A-Za-z0-9@._%+-]))[A-Za-z@._%+-]*+[0-9][A-Za-z0-9@._%+-]*+"
 SHORTEST_ID = 8
@@ -54,35 +58,54 @@ def _valid(kind: str, found: Column) -> Column:
     return F.lit(True)
 
 
-def _matches(text: Column, pattern: str) -> tuple[Column, Column, Column]:
-    """Leftmost matches of a pattern, the text before each of them, and where each starts."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.split(text, pattern, -1)
-    # each match starts where the one before ended, plus the text between the two
-    ends = F.aggregate(
-        F.arrays_zip(F.transform(between, F.length).alias("gap"), F.transform(found, F.length).alias("own")),
-        F.array(F.lit(0)),
-        lambda at, x: F.concat(at, F.array(F.element_at(at, -1) + x["gap"] + F.coalesce(x["own"], F.lit(0)))))
-    return found, between, F.transform(found, lambda x, i: F.get(ends, i + 1) - F.length(x))
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once however often `use` refers to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _running_totals(numbers: Column, block: int = 512) -> Column:
+    """Sums of the first 1, 2, ... numbers; blocks keep the copying small in long arrays."""
+    def last(sums: Column) -> Column:
+        return F.coalesce(F.get(sums, F.size(sums) - 1), F.lit(0))
+
+    def within(at: Column) -> Column:
+        return F.aggregate(F.slice(numbers, at, F.lit(block)), F.array().cast("array<int>"),
+                           lambda sums, x: F.concat(sums, F.array(last(sums) + x)))
+
+    blocks = F.transform(F.sequence(F.lit(1), F.size(numbers), F.lit(block)), within)
+    return F.aggregate(blocks, F.array().cast("array<int>"), lambda sums, own: F.concat(
+        sums, _with(last(sums), lambda before: F.transform(own, lambda x: x + before))))
+
+
+def _matches(text: Column, pattern: str) -> Column:
+    """Leftmost matches of a pattern: array of found, before (the text since the last match), start and end."""
+    def place(found: Column, between: Column) -> Column:
+        # each match ends where the one before did, plus the text between the two, plus its own length
+        steps = F.zip_with(between, found, lambda gap, own: F.length(gap) + F.coalesce(F.length(own), F.lit(0)))
+        ends = _with(steps, lambda numbers: _running_totals(numbers))
+        zipped = F.arrays_zip(found.alias("found"), between.alias("before"), ends.alias("end"))
+        return F.transform(F.filter(zipped, lambda x: x["found"].isNotNull()), lambda x: F.struct(
+            x["found"].alias("found"), x["before"].alias("before"),
+            (x["end"] - F.length(x["found"])).alias("start"), x["end"].alias("end")))
+
+    return _with(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+                 lambda found: _with(F.split(text, pattern, -1), lambda between: place(found, between)))
 
 
 def base_spans(text: Column, kind: str) -> Column:
     """Where a kind of personal data stands in a text: array of start and end (exclusive), in characters."""
-    found, _, starts = _matches(text, FORMATS[kind])
-    spans = F.transform(
-        F.filter(F.arrays_zip(found.alias("found"), starts.alias("start")), lambda x: _valid(kind, x["found"])),
-        lambda x: F.struct(x["start"].alias("start"), (x["start"] + F.length(x["found"])).alias("end")))
-    return F.when(text.rlike(FORMATS[kind]), spans).otherwise(F.array()).cast(_SPANS)
+    valid = F.filter(_matches(text, FORMATS[kind]), lambda x: _valid(kind, x["found"]))
+    spans = F.transform(valid, lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end")))
+    return F.when(text.contains(_MARKS.get(kind, "")) & text.rlike(FORMATS[kind]), spans).otherwise(F.array()).cast(_SPANS)
 
 
 def _candidates(text: Column) -> Column:
     """Possible identifiers: the word before, the identifier, its start and end."""
-    found, between, starts = _matches(text, CANDIDATE)
-    listed = F.transform(found, lambda x, i: F.struct(
-        F.lower(F.regexp_extract(F.right(F.get(between, i), F.lit(60)), r"([\p{L}_]+)[^\p{L}_]*$", 1)).alias("pattern"),
-        x.alias("id"), F.get(starts, i).alias("start"), (F.get(starts, i) + F.length(x)).alias("end")))
-    return F.when(text.rlike("[0-9]"), F.filter(
-        listed, lambda x: (F.length(x["id"]) >= SHORTEST_ID) & (x["pattern"] != "")))
+    long_enough = F.filter(_matches(text, CANDIDATE), lambda x: F.length(x["found"]) >= SHORTEST_ID)
+    listed = F.transform(long_enough, lambda x: F.struct(
+        F.lower(F.regexp_extract(F.right(x["before"], F.lit(60)), r"([\p{L}_]+)[^\p{L}_]*$", 1)).alias("pattern"),
+        x["found"].alias("id"), x["start"].alias("start"), x["end"].alias("end")))
+    return F.when(text.rlike("[0-9]"), F.filter(listed, lambda x: x["pattern"] != ""))
 
 
 def trusted_patterns(seen: DataFrame, rounds: int = 3, trust_from: float = 0.8, least_known: int = 3) -> DataFrame:

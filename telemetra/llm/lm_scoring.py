@@ -59,9 +59,10 @@ def vocabulary(docs: DataFrame, least_share: float = LEAST_SHARE) -> Vocabulary:
     return Vocabulary(hashes[order], np.r_[total - own.sum(), own[order]])
 
 
-def _pairs(words: Words, numbers: np.ndarray, text: int) -> np.ndarray:
+def _pairs(words: Words, numbers: np.ndarray, text: int, size: int) -> np.ndarray:
+    """One number for each word pair of a text; small vocabularies give small ones, which compress well."""
     own = numbers[words.offsets[text]:words.offsets[text + 1]]
-    return own[:-1] << 32 | own[1:]
+    return own[:-1] * size + own[1:]
 
 
 def score_texts(docs: DataFrame, known: Vocabulary | None = None, backoff: float = BACKOFF) -> DataFrame:
@@ -74,13 +75,14 @@ def score_texts(docs: DataFrame, known: Vocabulary | None = None, backoff: float
     """
     known = known or vocabulary(docs)
     shared = docs.sparkSession.sparkContext.broadcast(known)
+    size = len(known.counts)
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def explode_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in hashed_words(batch.column(1)):
                 numbers = shared.value.numbers(words.hashes)
-                found = [np.unique(_pairs(words, numbers, i), return_counts=True) for i in range(len(words))]
+                found = [np.unique(_pairs(words, numbers, i, size), return_counts=True) for i in range(len(words))]
                 text = pa.array(np.repeat(np.arange(len(words)) + words.first_row, [len(pairs) for pairs, _ in found]))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(text), pa.array(np.concatenate([pairs for pairs, _ in found])),
@@ -100,7 +102,7 @@ def score_texts(docs: DataFrame, known: Vocabulary | None = None, backoff: float
     @F.pandas_udf("double")
     def gain(pair: pd.Series, n: pd.Series) -> pd.Series:
         """What knowing a pair adds to the score of the word that closes it."""
-        first, second = pair.to_numpy() >> 32, pair.to_numpy() & 0xFFFFFFFF
+        first, second = np.divmod(pair.to_numpy(), size)
         return pd.Series(np.log(n.to_numpy() / shared.value.counts[first]) - np.log(backoff) - shared.value.log_share(second))
 
     texts = docs.select("doc_id", "text")

@@ -23,10 +23,10 @@ PAYLOAD_SCHEMA = T.StructType([
     T.StructField("status", T.StringType()),
 ])
 
-# The same fields with status kept as a variant, so that a status sent as a
-# number, boolean, object or array can be told apart from a JSON string.
-_PAYLOAD_PARSE_SCHEMA = ("timestamp double, temperature double, "
-                         "event_duration double, status variant")
+# The same fields as variants, which keep the kind of a JSON value: a status sent
+# as a number is not text, and a quoted "NaN" is not a number.
+_PAYLOAD_PARSE_SCHEMA = ("struct<timestamp: variant, temperature: variant, "
+                         "event_duration: variant, status: variant>")
 
 # A clean reading, as archived.
 READING_SCHEMA = T.StructType([
@@ -77,12 +77,29 @@ def payload_text(value: Column) -> Column:
     return value.cast("string")
 
 
+def _parse_object(value: Column, schema: str) -> Column:
+    """The record value as a one-element array when it is exactly one JSON object, else NULL.
+
+    Broken text, text after the object and quoting with apostrophes give NULL.
+    """
+    listed = F.concat(F.lit("["), payload_text(value), F.lit("]"))
+    parsed = F.from_json(listed, f"array<{schema}>", {"allowSingleQuotes": "false"})
+    # handed on through an array, so that the text is parsed once
+    return F.get(F.filter(F.array(parsed), lambda objects: F.size(objects) == 1), F.lit(0))
+
+
 def parse_payload(value: Column) -> Column:
-    """Parse the record value into the payload struct; ``status`` is a variant here.
+    """The payload's fields as variants, in a one-element array; NULL unless the value is one JSON object.
 
-    Use :func:`payload_status` for the status text.
+    Read the fields with :func:`payload_number` and :func:`payload_status`.
     """
-    return F.from_json(payload_text(value), _PAYLOAD_PARSE_SCHEMA)
+    return _parse_object(value, _PAYLOAD_PARSE_SCHEMA)
+
+
+def payload_number(field: Column) -> Column:
+    """The parsed field as a double when it was a JSON number, else NULL."""
+    # text and booleans would convert; objects and arrays give NULL by themselves
+    return F.when(~F.schema_of_variant(field).isin("STRING", "BOOLEAN"), F.try_variant_get(field, "$", "double"))
 
 
 def payload_status(status: Column) -> Column:
@@ -96,7 +113,7 @@ def payload_fields(value: Column) -> Column:
 
     NULL unless the value is a JSON object; a JSON null field maps to NULL.
     """
-    return F.from_json(payload_text(value), "map<string,string>")
+    return F.get(_parse_object(value, "map<string,string>"), F.lit(0))
 
 
 def is_json_object(value: Column) -> Column:
@@ -116,14 +133,14 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     parsed = messages.select(
         *[F.col(c).alias(f"_kept_{c}") for c in keep],
         F.col("key").cast("string").alias("device_id"),
-        F.inline_outer(F.array(parse_payload(F.col("value")))),
+        F.inline_outer(parse_payload(F.col("value"))),
     )
     return parsed.select(
         *[F.col(f"_kept_{c}").alias(c) for c in keep],
         "device_id",
-        epoch_seconds_to_timestamp(F.col("timestamp")).alias("event_time"),
-        F.col("event_duration"),
-        F.col("temperature"),
+        epoch_seconds_to_timestamp(payload_number(F.col("timestamp"))).alias("event_time"),
+        payload_number(F.col("event_duration")).alias("event_duration"),
+        payload_number(F.col("temperature")).alias("temperature"),
         payload_status(F.col("status")).alias("status"),
     )
 

@@ -58,10 +58,6 @@ def _range_chunks(df: DataFrame, columns: list[str], chunks: int | None) -> Data
     return df.repartitionByRange(*columns)
 
 
-# The carry table joins back by broadcast when it has at most this many rows.
-BROADCAST_ROWS = 1_000_000
-
-
 def _scan_chunk(keys: list[str], value: str, op: str):
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
@@ -126,8 +122,6 @@ def prior_running(df: DataFrame, keys: list[str], order: list[str], value: str,
     carry = (scanned.groupBy("_chunk", *keys).agg(part.alias("_part"))
              .withColumn("_before", total_before.over(earlier))
              .select("_chunk", *keys, "_before"))
-    if carry.count() <= BROADCAST_ROWS:
-        carry = F.broadcast(carry)
     joined = scanned.join(carry, ["_chunk", *keys], "left")
     if op == "max":
         local = F.when(F.col("_local_prior") != F.lit(_LONG_MIN), F.col("_local_prior"))

@@ -152,3 +152,21 @@ def test_zero_padded_id_survives_partitioned_round_trip(spark, scratch):
     ids = sorted(archive.read_archive(spark, f"{scratch}/a").select("device_id").collect(),
                  key=lambda r: str(r[0]))
     assert [r[0] for r in ids] == ["0000000042", "007", None]
+
+
+@pytest.mark.parametrize("field, column", [("timestamp", "event_time"), ("temperature", "temperature"),
+                                           ("event_duration", "event_duration")])
+@pytest.mark.parametrize("quoted", ["NaN", "Infinity", "-INF", "7.5"])
+def test_quoted_numbers_are_no_numbers(spark, field, column, quoted):
+    row = decoded_row(spark, payload(**{field: quoted}))
+    assert row[column] is None and row["status"] == "ok"
+
+
+# Deliberately broken values, made up for the test.
+@pytest.mark.parametrize("value", [payload() + " trailing", payload() + payload(), payload() + "," + payload(),
+                                   payload().replace('"', "'"), f"[{payload()}]"])
+def test_only_one_whole_object_decodes(spark, value):
+    decoded = decode_messages(record(spark, value), keep=("value",))
+    row = decoded.withColumn("reason", rejection_reason()).first()
+    assert [row[c] for c in ("event_time", "event_duration", "temperature", "status")] == [None] * 4
+    assert row["reason"] == "unparseable"

@@ -1,6 +1,7 @@
 """Duplicates, repeated lines, benchmark leaks, personal data and URLs against brute force on small rows."""
 import hashlib
 import random
+import re
 
 from telemetra.llm import (decontamination, exact_dedup, line_templates, personal_data, similarity_join, url_filter)
 
@@ -92,3 +93,11 @@ def test_url_verdicts(spark):
         0: ("www.example.com", "/en/a", "www.example.com/en/", "allow"), 1: ("shop.example.com", "/en/a", "example.com/en/", "block"),
         2: ("a.net", "/es/1", "net/es/", "block"), 3: ("a.org", "/page.html", None, "block"), 4: ("www.a.org", "/page/", None, "block"),
         5: ("a.org", "/other", None, "allow"), 6: ("a.com", "", None, "allow"), 7: ("", "", None, "allow"), 8: ("", "", None, "allow")}
+
+
+def test_personal_data_places_in_a_text_with_very_many_matches(spark):
+    # made-up addresses
+    text = " ".join(f"é{'x' * (i % 7)} user{i}@mail.example" for i in range(1300))
+    found = personal_data.personal_data(spark.createDataFrame([(1, text)], SCHEMA)).first()
+    want = [m.span() for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
+    assert [(s["start"], s["end"]) for s in found["email"]] == want

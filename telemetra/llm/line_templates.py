@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from telemetra.llm.word_hashes import Words, constants, hashed_words, mix
 from telemetra.sources.tables import read_table
 
 LEADING_WORDS = 3
-#: A line is summed up in this many places, one byte each.
+#: The words after the leading ones are summed up in this many bytes.
 PLACES = 16
 
 _DIGIT = np.zeros(256, dtype=bool)
@@ -30,7 +31,12 @@ _STEPS = constants(LEADING_WORDS + 1, seed=6)
 
 
 def _parse(words: Words, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text, line number, leaf and places (as two 64-bit columns) of every line that has enough words."""
+    """Text, line number, leaf and places (as two 64-bit columns) of every line that has enough words.
+
+    The words after the leading ones fill up to `PLACES` places, one each, or more
+    in a longer line. Fewer places take more bytes each: byte i belongs to place i
+    modulo their number, which the lowest bits of the leaf tell (less one).
+    """
     digits = np.r_[0, np.cumsum(_DIGIT[words.data])]
     fields = np.where(digits[words.ends] > digits[words.starts], np.uint64(1), words.hashes)
     text = np.repeat(np.arange(len(words)), np.diff(words.offsets))
@@ -39,20 +45,42 @@ def _parse(words: Words, least_words: int) -> tuple[np.ndarray, np.ndarray, np.n
     first = np.flatnonzero(np.r_[True, (np.diff(line) > 0) | (np.diff(text) > 0)])
     length = np.diff(np.r_[first, len(fields)])
     at = np.arange(len(fields)) - np.repeat(first, length)
-    place = np.repeat(np.arange(len(first)) * PLACES, length) + at * PLACES // np.repeat(length, length)
-    starts = np.flatnonzero(np.r_[True, np.diff(place) > 0])
+
+    others = np.maximum(length - LEADING_WORDS, 1)
+    filled = np.minimum(others, PLACES)
+    later = np.flatnonzero(at >= LEADING_WORDS)
+    own = np.repeat(np.arange(len(first)), length)[later]
+    place = own * PLACES + (at[later] - LEADING_WORDS) * filled[own] // others[own]
+    starts = np.flatnonzero(np.diff(place, prepend=-1))
+    sums = mix(np.add.reduceat(mix(fields[later] + at[later].astype(np.uint64)), starts))
+    place, step = place[starts], filled[own[starts]]
     places = np.zeros(len(first) * PLACES, dtype=np.uint8)
-    places[place[starts]] = mix(np.add.reduceat(mix(fields + at.astype(np.uint64)), starts)) >> np.uint64(56)
+    for i in range(8):
+        fits = np.flatnonzero((i + 1) * step <= PLACES)
+        places[place[fits] + i * step[fits]] = (sums[fits] >> np.uint64(8 * i)).astype(np.uint8)
 
     long = np.flatnonzero(length >= least_words)
     leaf = length[long].astype(np.uint64) * _STEPS[-1]
     for i in range(LEADING_WORDS):
         leaf = mix(leaf + fields[np.minimum(first[long] + i, len(fields) - 1)] * _STEPS[i])
+    leaf = leaf & ~np.uint64(PLACES - 1) | (filled[long] - 1).astype(np.uint64)
     row = text[first[long]]
     text_starts = words.text_starts[row]
     return row, line[first[long]] - breaks[text_starts], leaf.view(np.int64), places.view(np.int64).reshape(-1, 2)[long]
 
 
+def _alike(leaf: np.ndarray, places: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Whether three quarters of the filled places agree. Lines come in rows of `PLACES` bytes."""
+    filled = (leaf & (PLACES - 1)) + 1
+    differ = places != others
+    result = np.zeros(len(leaf), dtype=bool)
+    for n in np.unique(filled):
+        rows = np.flatnonzero(filled == n)
+        own = differ[rows, :PLACES // n * n].reshape(len(rows), -1, n)
+        result[rows] = own.any(axis=1).sum(axis=1) <= n // 4
+    return result
+
+
 def parsed_lines(docs: DataFrame, least_words: int) -> DataFrame:
     """Lines of `docs` (doc_id, row, text): doc_id, row, line (number from 0), leaf and places (p0, p1)."""
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,13 +99,13 @@ def parsed_lines(docs: DataFrame, least_words: int) -> DataFrame:
         parse, f"doc_id {kind}, row long, line int, leaf long, p0 long, p1 long")
 
 
-def drop_recurring_lines(docs: DataFrame, least_documents: int = 3, least_words: int = 5, alike: int = 12) -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, least_documents: int = 3, least_words: int = 5) -> DataFrame:
     """`docs` with recurring lines taken out of `text`, and their number in `dropped_lines`.
 
     A template recurs if at least `least_documents` documents have it; the first
     line with it (by doc_id, then place) stays. Lines of fewer than `least_words`
-    words always stay. `alike` of 16 places must agree with a leaf's most frequent
-    line. Equal rows count as one document and are treated alike; a null text
+    words always stay. Three quarters of the words after the leading ones must agree
+    with a leaf's most frequent line. Equal rows count as one document and are treated alike; a null text
     stays null.
     """
     sess.ensure_checkpoint_dir(docs.sparkSession)
@@ -87,11 +115,14 @@ def drop_recurring_lines(docs: DataFrame, least_documents: int = 3, least_words:
     leaves = (lines.groupBy("leaf", "p0", "p1").agg(F.count("*").alias("n"))
               .groupBy("leaf").agg(F.sum("n").alias("n"), F.max(F.struct("n", "p0", "p1")).alias("top"))
               .filter(F.col("n") >= least_documents).select("leaf", "top.p0", "top.p1").toDF("leaf", "t0", "t1"))
-    agreeing = sum((F.shiftrightunsigned(F.col(p).bitwiseXOR(F.col(t)), 8 * i).bitwiseAND(F.lit(255)) == 0).cast("int")
-                   for p, t in (("p0", "t0"), ("p1", "t1")) for i in range(PLACES // 2))
+
+    @F.pandas_udf("boolean")
+    def alike(leaf: pd.Series, p0: pd.Series, p1: pd.Series, t0: pd.Series, t1: pd.Series) -> pd.Series:
+        return pd.Series(_alike(leaf.to_numpy(), np.c_[p0, p1].view(np.uint8), np.c_[t0, t1].view(np.uint8)))
+
     in_templates = lines.join(leaves, "leaf").select(
         "row", "line", F.struct("doc_id", "row", "line").alias("place"),
-        F.when(agreeing >= alike, F.xxhash64("leaf")).otherwise(F.xxhash64("leaf", "p0", "p1")).alias("template"))
+        F.when(alike("leaf", "p0", "p1", "t0", "t1"), F.xxhash64("leaf")).otherwise(F.xxhash64("leaf", "p0", "p1")).alias("template"))
     recurring = (in_templates.groupBy("template", "row").agg(F.min("place").alias("place"))
                  .groupBy("template").agg(F.count("*").alias("documents"), F.min("place").alias("first"))
                  .filter(F.col("documents") >= least_documents).drop("documents"))

@@ -60,6 +60,12 @@ def test_recurring_lines_go_but_for_the_first(spark):
     assert found[9].text is None and found[10].text == ""
 
 
+def test_different_short_lines_that_start_alike_stay(spark):
+    docs = [(i, "\n".join(" ".join(["The", "weather", "in", *sentence(100 * n + i, n - 3)]) for n in range(5, 9))) for i in range(1, 6)]
+    found = line_templates.drop_recurring_lines(spark.createDataFrame(docs, SCHEMA)).collect()
+    assert {(r.doc_id, r.text, r.dropped_lines) for r in found} == {(*doc, 0) for doc in docs}
+
+
 def test_benchmark_passages_with_replaced_words(spark):
     item, short = sentence(1, 20), sentence(2, 7)
     changed = [w if i not in (4, 12) else "other" for i, w in enumerate(item)]

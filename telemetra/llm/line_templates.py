@@ -3,8 +3,9 @@
 Lines are parsed to a leaf of a tree of fixed depth: by their number of words,
 then by their leading words, where words with digits count as a variable field.
 In a leaf, lines that agree with its most frequent line in most places share
-that line's template, so other variable fields are generalised too. Lines whose
-template recurs across documents are dropped, but for the first of them.
+that line's template, so other variable fields are generalised too; the same is
+repeated on the lines left over. Lines whose template recurs across documents
+are dropped, but for the first of them.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,16 +69,67 @@ def _parse(words: Words, least_words: int) -> tuple[np.ndarray, np.ndarray, np.n
     return row, line[first[long]] - breaks[text_starts], leaf.view(np.int64), places.view(np.int64).reshape(-1, 2)[long]
 
 
-def _alike(leaf: np.ndarray, places: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Whether three quarters of the filled places agree. Lines come in rows of `PLACES` bytes."""
+def _first_alike(leaf: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """For each line, the line whose template it has: the first one, among those that
+    have their own, with which three quarters of its filled places agree.
+
+    Lines come leaf by leaf, the most frequent first, as rows of `PLACES` bytes.
+    With the places dealt to one part more than may differ, lines that are alike
+    have all of some part in common, so only those are compared.
+    """
     filled = (leaf & (PLACES - 1)) + 1
-    differ = places != others
-    result = np.zeros(len(leaf), dtype=bool)
-    for n in np.unique(filled):
-        rows = np.flatnonzero(filled == n)
-        own = differ[rows, :PLACES // n * n].reshape(len(rows), -1, n)
-        result[rows] = own.any(axis=1).sum(axis=1) <= n // 4
-    return result
+    may_differ = filled // 4
+    part = (np.arange(PLACES) % filled[:, None] % (may_differ + 1)[:, None]).astype(np.uint8)
+    crowded = np.zeros(len(leaf), dtype=bool)
+    sharing = []
+    for i in range(PLACES // 4 + 1):
+        rows = np.flatnonzero(may_differ >= i)
+        own = np.where(part[rows] == i, places[rows], np.uint8(0)).view(np.uint64)
+        key = mix(mix(mix(leaf[rows].view(np.uint64)) + own[:, 0]) + own[:, 1])
+        order = np.argsort(key, kind="stable")
+        key, rows = key[order], rows[order]
+        first = np.flatnonzero(np.r_[True, key[1:] != key[:-1]][:len(key)])
+        size = np.diff(np.r_[first, len(key)])
+        start, end = np.zeros((2, len(leaf)), dtype=np.int64)
+        start[rows], end[rows] = np.repeat(first, size), np.repeat(first + size, size)
+        crowded[rows] |= np.repeat(size > 1, size)
+        sharing.append((rows, start, end))
+
+    found = np.where(crowded, -1, np.arange(len(leaf)))
+    for line in np.flatnonzero(crowded):
+        if found[line] < 0:
+            near = np.concatenate([rows[start[line]:end[line]] for rows, start, end in sharing])
+            near = near[found[near] < 0]
+            n = filled[line]
+            differ = (places[near] != places[line])[:, :PLACES // n * n].reshape(len(near), -1, n)
+            found[near[differ.any(axis=1).sum(axis=1) <= may_differ[line]]] = line
+    return found
+
+
+def _whole_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Batches sorted by leaf, cut anew so that none ends within a leaf."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if len(batch):
+            leaf = batch.column("leaf").to_numpy()
+            if held and held[-1].column("leaf")[0].as_py() == leaf[-1]:
+                held.append(batch)
+            else:
+                last = int(np.searchsorted(leaf, leaf[-1]))
+                yield pa.Table.from_batches([*held, batch.slice(0, last)])
+                held = [batch.slice(last)]
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _generalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lines (leaf, p0, p1) that have the template of another one (t0, t1)."""
+    for table in _whole_leaves(batches):
+        leaf, p0, p1 = (table.column(name).to_numpy() for name in ("leaf", "p0", "p1"))
+        found = _first_alike(leaf, np.stack([p0, p1], axis=1).view(np.uint8))
+        others = np.flatnonzero(found != np.arange(len(found)))
+        yield pa.RecordBatch.from_pydict({"leaf": leaf[others], "p0": p0[others], "p1": p1[others],
+                                          "t0": p0[found[others]], "t1": p1[found[others]]})
 
 
 def parsed_lines(docs: DataFrame, least_words: int) -> DataFrame:
@@ -104,25 +155,23 @@ def drop_recurring_lines(docs: DataFrame, least_documents: int = 3, least_words:
 
     A template recurs if at least `least_documents` documents have it; the first
     line with it (by doc_id, then place) stays. Lines of fewer than `least_words`
-    words always stay. Three quarters of the words after the leading ones must agree
-    with a leaf's most frequent line. Equal rows count as one document and are treated alike; a null text
+    words always stay. Lines share a template if they agree in length, leading words
+    and three quarters of the others. Equal rows count as one document and are treated alike; a null text
     stays null.
     """
     sess.ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
     lines = parsed_lines(docs.select("doc_id", F.col("_row").alias("row"), "text"), least_words).checkpoint()
 
-    leaves = (lines.groupBy("leaf", "p0", "p1").agg(F.count("*").alias("n"))
-              .groupBy("leaf").agg(F.sum("n").alias("n"), F.max(F.struct("n", "p0", "p1")).alias("top"))
-              .filter(F.col("n") >= least_documents).select("leaf", "top.p0", "top.p1").toDF("leaf", "t0", "t1"))
-
-    @F.pandas_udf("boolean")
-    def alike(leaf: pd.Series, p0: pd.Series, p1: pd.Series, t0: pd.Series, t1: pd.Series) -> pd.Series:
-        return pd.Series(_alike(leaf.to_numpy(), np.c_[p0, p1].view(np.uint8), np.c_[t0, t1].view(np.uint8)))
-
-    in_templates = lines.join(leaves, "leaf").select(
+    leaves = (lines.groupBy("leaf").agg(F.count("*").alias("n"), F.min("row").alias("low"), F.max("row").alias("high"))
+              .filter((F.col("n") >= least_documents) & (F.col("low") < F.col("high"))).select("leaf"))
+    shared = lines.join(leaves, "leaf")
+    generalised = (shared.groupBy("leaf", "p0", "p1").agg(F.count("*").alias("n")).repartition("leaf")
+                   .sortWithinPartitions("leaf", F.desc("n"), "p0", "p1")
+                   .mapInArrow(_generalise, "leaf long, p0 long, p1 long, t0 long, t1 long"))
+    in_templates = shared.join(generalised, ["leaf", "p0", "p1"], "left").select(
         "row", "line", F.struct("doc_id", "row", "line").alias("place"),
-        F.when(alike("leaf", "p0", "p1", "t0", "t1"), F.xxhash64("leaf")).otherwise(F.xxhash64("leaf", "p0", "p1")).alias("template"))
+        F.xxhash64("leaf", F.coalesce("t0", "p0"), F.coalesce("t1", "p1")).alias("template"))
     recurring = (in_templates.groupBy("template", "row").agg(F.min("place").alias("place"))
                  .groupBy("template").agg(F.count("*").alias("documents"), F.min("place").alias("first"))
                  .filter(F.col("documents") >= least_documents).drop("documents"))

@@ -66,6 +66,17 @@ def test_different_short_lines_that_start_alike_stay(spark):
     assert {(r.doc_id, r.text, r.dropped_lines) for r in found} == {(*doc, 0) for doc in docs}
 
 
+def test_every_template_of_lines_that_start_alike_is_found(spark):
+    """Lines of equal length and start: two templates with a name in them, and lines that occur once."""
+    templates = [["The", "report", "was", *sentence(i, 7)] for i in (1, 2)]
+    docs = []
+    for i in range(1, 9):
+        lines = [[*words[:6], *sentence(50 + i, 1), *words[7:]] for words in templates]
+        docs.append((i, "\n".join(" ".join(words) for words in [*lines, ["The", "report", "was", *sentence(90 + i, 7)]])))
+    found = line_templates.drop_recurring_lines(spark.createDataFrame(docs, SCHEMA), least_documents=3).collect()
+    assert {(r.doc_id, r.text) for r in found} == {docs[0], *((i, text.split("\n")[2]) for i, text in docs[1:])}
+
+
 def test_benchmark_passages_with_replaced_words(spark):
     item, short = sentence(1, 20), sentence(2, 7)
     changed = [w if i not in (4, 12) else "other" for i, w in enumerate(item)]

@@ -150,7 +150,7 @@ def parsed_lines(docs: DataFrame, least_words: int) -> DataFrame:
         parse, f"doc_id {kind}, row long, line int, leaf long, p0 long, p1 long")
 
 
-def drop_recurring_lines(docs: DataFrame, least_documents: int = 3, least_words: int = 5) -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, least_documents: int = 2, least_words: int = 5) -> DataFrame:
     """`docs` with recurring lines taken out of `text`, and their number in `dropped_lines`.
 
     A template recurs if at least `least_documents` documents have it; the first

@@ -77,6 +77,13 @@ def test_every_template_of_lines_that_start_alike_is_found(spark):
     assert {(r.doc_id, r.text) for r in found} == {docs[0], *((i, text.split("\n")[2]) for i, text in docs[1:])}
 
 
+def test_long_passage_of_two_documents_stays_in_the_first(spark):
+    passage = " ".join(sentence(7, 60))
+    docs = [(i, f"{' '.join(sentence(20 + i, 9))}\n{passage}") for i in (1, 2)]
+    found = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(spark.createDataFrame(docs, SCHEMA)).collect()}
+    assert found == {1: docs[0][1], 2: " ".join(sentence(22, 9))}
+
+
 def test_benchmark_passages_with_replaced_words(spark):
     item, short = sentence(1, 20), sentence(2, 7)
     changed = [w if i not in (4, 12) else "other" for i, w in enumerate(item)]

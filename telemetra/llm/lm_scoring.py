@@ -2,70 +2,45 @@
 
 A word's score is the relative frequency of the word pair it closes, or, if no
 two documents have that pair, a fixed share of the word's own frequency. The
-table of pair counts grows with the corpus; it is partitioned by pair and joined
-to the pairs of every document.
+table of word and pair counts grows with the corpus; it is partitioned by their
+hashes and joined to the words and pairs of every document.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetra.llm.word_hashes import Words, hashed_words
+from telemetra import session as sess
+from telemetra.llm.word_hashes import hashed_words
 from telemetra.sources.tables import read_table
 
 #: Share of a word's own frequency that it scores after an unknown pair.
 BACKOFF = 0.4
-#: Words below this share of all words count as one unknown word. At most 1 / share others exist.
-LEAST_SHARE = 1e-6
 
 
-@dataclass
-class Vocabulary:
-    """Counts of the known words, by ascending hash; number 0 stands for all others."""
+def _terms(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words and word pairs of a text: their hashes, the first word of each
+    pair (0 for a word alone), and how often they occur.
 
-    hashes: np.ndarray
-    counts: np.ndarray
-
-    def numbers(self, words: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(self.hashes, words), max(len(self.hashes) - 1, 0))
-        return np.where(self.hashes[at] == words, at + 1, 0) if len(self.hashes) else np.zeros(len(words), dtype=np.int64)
-
-    def log_share(self, numbers: np.ndarray) -> np.ndarray:
-        return np.log(np.maximum(self.counts[numbers], 1) / max(self.counts.sum(), 1))
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        words = np.concatenate([np.zeros(0, dtype=np.uint64), *(w.hashes for w in hashed_words(batch.column(0)))])
-        found, counts = np.unique(words, return_counts=True)
-        yield pa.RecordBatch.from_pydict({"word": found.view(np.int64), "n": counts})
-
-
-def vocabulary(docs: DataFrame, least_share: float = LEAST_SHARE) -> Vocabulary:
-    """Count the words of all texts, and name those that make up at least `least_share` of them."""
-    counts = docs.select("text").mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).persist()
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    known = counts.filter(F.col("n") >= total * least_share).toPandas()
-    counts.unpersist()
-    hashes, own = known["word"].to_numpy(dtype=np.int64).view(np.uint64), known["n"].to_numpy(dtype=np.int64)
-    order = np.argsort(hashes)
-    return Vocabulary(hashes[order], np.r_[total - own.sum(), own[order]])
+    A pair's hash is its first word's, turned by one bit, XOR its second word's.
+    """
+    first = words[:-1]
+    pairs = (first << np.uint64(1) | first >> np.uint64(63)) ^ words[1:]
+    found, at, n = np.unique(np.concatenate([words, pairs]), return_index=True, return_counts=True)
+    return found, np.concatenate([np.zeros_like(words), first])[at], n
 
 
-def _pairs(words: Words, numbers: np.ndarray, text: int, size: int) -> np.ndarray:
-    """One number for each word pair of a text; small vocabularies give small ones, which compress well."""
-    own = numbers[words.offsets[text]:words.offsets[text + 1]]
-    return own[:-1] * size + own[1:]
+def _second(term: Column, first: Column) -> Column:
+    """Hash of the word that closes a pair."""
+    return term.bitwiseXOR(F.shiftleft(first, 1).bitwiseOR(F.shiftrightunsigned(first, 63)))
 
 
-def score_texts(docs: DataFrame, known: Vocabulary | None = None, backoff: float = BACKOFF) -> DataFrame:
+def score_texts(docs: DataFrame, backoff: float = BACKOFF) -> DataFrame:
     """One row per doc_id of `docs` (doc_id, text): doc_id, words, log_score (sum over the
     words) and mean_score (per word; null without words).
 
@@ -73,45 +48,43 @@ def score_texts(docs: DataFrame, known: Vocabulary | None = None, backoff: float
     frequency. Null texts count as empty; rows that repeat a doc_id are scored as
     one document.
     """
-    known = known or vocabulary(docs)
-    shared = docs.sparkSession.sparkContext.broadcast(known)
-    size = len(known.counts)
+    sess.ensure_checkpoint_dir(docs.sparkSession)
     kind = docs.schema["doc_id"].dataType.simpleString()
 
-    def explode_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def explode_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in hashed_words(batch.column(1)):
-                numbers = shared.value.numbers(words.hashes)
-                found = [np.unique(_pairs(words, numbers, i, size), return_counts=True) for i in range(len(words))]
-                text = pa.array(np.repeat(np.arange(len(words)) + words.first_row, [len(pairs) for pairs, _ in found]))
+                found = [_terms(words.hashes[start:end]) for start, end in zip(words.offsets, words.offsets[1:])]
+                text = pa.array(np.repeat(np.arange(len(words)) + words.first_row, [len(terms) for terms, _, _ in found]))
+                terms, first, n = map(np.concatenate, zip(*found))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(text), pa.array(np.concatenate([pairs for pairs, _ in found])),
-                     pa.array(np.concatenate([n for _, n in found]).astype(np.int32))], names=["doc_id", "pair", "n"])
+                    [batch.column(0).take(text), pa.array(terms.view(np.int64)), pa.array(first.view(np.int64)),
+                     pa.array(n.astype(np.int32))], names=["doc_id", "term", "first", "n"])
 
     def back_off(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Score of every text if none of its pairs were known."""
+        """Number of words of every text, and what backing off at each pair adds to its score."""
         for batch in batches:
             for words in hashed_words(batch.column(1)):
-                shares = np.r_[0, np.cumsum(shared.value.log_share(shared.value.numbers(words.hashes)))]
                 n = np.diff(words.offsets)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(words.first_row, len(words)), pa.array(n),
-                     pa.array(np.diff(shares[words.offsets]) + np.log(backoff) * np.maximum(n - 1, 0))],
-                    names=["doc_id", "words", "score"])
-
-    @F.pandas_udf("double")
-    def gain(pair: pd.Series, n: pd.Series) -> pd.Series:
-        """What knowing a pair adds to the score of the word that closes it."""
-        first, second = np.divmod(pair.to_numpy(), size)
-        return pd.Series(np.log(n.to_numpy() / shared.value.counts[first]) - np.log(backoff) - shared.value.log_share(second))
+                     pa.array(np.log(backoff) * np.maximum(n - 1, 0))], names=["doc_id", "words", "score"])
 
     texts = docs.select("doc_id", "text")
-    pairs = texts.mapInArrow(explode_pairs, f"doc_id {kind}, pair long, n int")
-    counts = (pairs.groupBy("pair").agg(F.sum("n").alias("total"), F.count("*").alias("documents"))
-              .filter("documents > 1").select("pair", gain("pair", "total").alias("gain")))
-    gains = pairs.join(counts, "pair").groupBy("doc_id").agg(F.sum(F.col("n") * F.col("gain")).alias("score"))
+    terms = texts.mapInArrow(explode_terms, f"doc_id {kind}, term long, first long, n int")
+    counts = (terms.groupBy("term").agg(F.max("first").alias("first"), F.sum("n").alias("total"), F.count("*").alias("documents"))
+              .filter("first = 0 or documents > 1").drop("documents").checkpoint())
+    single = counts.filter("first = 0").select("term", "total")
+    all_words = single.agg(F.sum("total")).first()[0] or 1
+    pairs = counts.filter("first != 0").withColumn("second", _second(F.col("term"), F.col("first")))
+    # what knowing a pair adds to the score of the word that closes it
+    gains = (pairs.join(single.toDF("first", "n_first"), "first").join(single.toDF("second", "n_second"), "second")
+             .select("term", (F.log(F.col("total") / F.col("n_first")) - F.log(backoff * F.col("n_second") / all_words)).alias("score")))
+    values = single.select("term", F.log(F.col("total") / all_words).alias("score")).unionByName(gains)
+    found = (terms.select("doc_id", "term", "n").join(values, "term")
+             .groupBy("doc_id").agg(F.sum(F.col("n") * F.col("score")).alias("score")))
     scores = texts.mapInArrow(back_off, f"doc_id {kind}, words long, score double").unionByName(
-        gains.withColumn("words", F.lit(0).cast("long")))
+        found.select("doc_id", F.lit(0).cast("long").alias("words"), "score"))
     return scores.groupBy("doc_id").agg(F.sum("words").alias("words"), F.sum("score").alias("log_score")).withColumn(
         "mean_score", F.when(F.col("words") > 0, F.col("log_score") / F.col("words")))
 

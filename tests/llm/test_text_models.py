@@ -72,6 +72,14 @@ def test_packed_pieces_rebuild_every_document(spark):
         assert sum(p.length for p in own) in {2**i for i in range(13)}  # no padding at all
 
 
+def test_rare_words_keep_their_own_counts_in_a_large_corpus(spark):
+    texts = [(1, "the garden " * 600_000), (2, "the heron"), (3, "osprey")]
+    found = {r.doc_id: r.log_score for r in lm_scoring.score_texts(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    total = 1_200_003
+    assert found[2] == pytest.approx(math.log(600_001 / total) + math.log(0.4 / total))
+    assert found[3] == pytest.approx(math.log(1 / total))
+
+
 def test_scores_equal_plain_stupid_backoff(spark):
     texts = {i: invented("en", i, 12) for i in range(20)} | {50: "green garden unheard of", 51: None, 52: ""}
     words = {i: (text or "").split() for i, text in texts.items()}

@@ -66,6 +66,12 @@ class WordIds:
             for word in words:
                 self.known[word] = self._encode(word).tobytes()
 
+    def _ends_apart(self, word: str) -> bool:
+        """Whether punctuation after a word never shares a token with it: the word is of
+        letters and digits, and still ends in one when normalised."""
+        return word.isalnum() and (word.isascii() or self.tokenizer.normalizer is None
+                                   or self.tokenizer.normalizer.normalize_str(word)[-1:].isalnum())
+
     def _learn(self, parts: set[str]) -> None:
         """Remember the ids of parts not seen before: words, with or without closing punctuation."""
         split = {}
@@ -76,7 +82,7 @@ class WordIds:
         for part, (word, tail) in split.items():
             if tail not in self.known:
                 self.known[tail] = self._encode(tail).tobytes()
-            if word in self.known:
+            if word in self.known and (not word or not tail or self._ends_apart(word)):
                 self.known[part] = self.known[word] + self.known[tail]
             else:
                 self.known[part] = self._encode(part).tobytes()

@@ -72,6 +72,15 @@ def test_packed_pieces_rebuild_every_document(spark):
         assert sum(p.length for p in own) in {2**i for i in range(13)}  # no padding at all
 
 
+def test_ids_of_words_seen_bare_before_they_have_punctuation():
+    # made-up text: words that end in marks, in other punctuation, or like a special token
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    words = ["word\u201d", "word\u2026", "\u0939\u093f\u0928\u094d\u0926\u0940", "\u0958", "\u0130", "caf\u00e9", "Plain", "a1", "<|endoftext"]
+    known = packing.WordIds(tokenizer)
+    for text in [" ".join(words), *(" ".join(word + tail for word in words) for tail in (",", ".", "|>", "'"))]:
+        assert np.frombuffer(known.encode([text])[0], dtype="<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_rare_words_keep_their_own_counts_in_a_large_corpus(spark):
     texts = [(1, "the garden " * 600_000), (2, "the heron"), (3, "osprey")]
     found = {r.doc_id: r.log_score for r in lm_scoring.score_texts(spark.createDataFrame(texts, "doc_id long, text string")).collect()}

@@ -6,6 +6,7 @@ import random
 import pandas as pd
 from pyspark.sql import functions as F
 
+from telemetra.operators.activity import device_clock_skew
 from telemetra.operators.ordered import prior_running
 from telemetra.operators.topic_audit import consumer_lag
 
@@ -99,3 +100,13 @@ def test_exact_percentiles_both_ways_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(ordered, "WINDOW_DISTINCT_LIMIT", 10)
     scan_way = {r.k: (r.p50, r.p95, r.p99) for r in ordered.exact_percentiles(df, ["k"], "v", probs).collect()}
     assert window_way == want and scan_way == want
+
+
+def test_clock_skew_median_never_gathers_a_device_in_one_aggregate(spark, capsys):
+    start = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    rows = [("hot", start, start + dt.timedelta(seconds=s)) for s in (-5, 1, 2, 9)] + [("cold", start, start)]
+    found = device_clock_skew(spark.createDataFrame(rows, "device_id string, event_time timestamp, timestamp timestamp"))
+    assert {tuple(r) for r in found.collect()} == {("hot", 4, 1.0, 0.25, 0), ("cold", 1, 0.0, 0.0, 0)}
+    capsys.readouterr()
+    found.explain()
+    assert "percentile" not in capsys.readouterr().out

@@ -26,7 +26,10 @@ PAYLOAD_SCHEMA = T.StructType([
 # The same fields as variants, which keep the kind of a JSON value: a status sent
 # as a number is not text, and a quoted "NaN" is not a number.
 _PAYLOAD_PARSE_SCHEMA = ("struct<timestamp: variant, temperature: variant, "
-                         "event_duration: variant, status: variant>")
+                         "event_duration: variant, status: variant, _end: variant>")
+
+# Field of the object that marks the end of a parsed record value.
+END_MARKER = "_end"
 
 # A clean reading, as archived.
 READING_SCHEMA = T.StructType([
@@ -49,8 +52,8 @@ MESSAGE_SCHEMA = T.StructType([
     T.StructField("timestampType", T.IntegerType()),
 ])
 
-# Largest magnitude of epoch seconds whose microseconds fit a Spark timestamp.
-MAX_EPOCH_SECONDS = 9.2e12
+# Microseconds from which on a time no longer fits a timestamp.
+MICROS_LIMIT = 2.0**63
 
 
 def epoch_seconds_to_timestamp(seconds: Column) -> Column:
@@ -58,8 +61,8 @@ def epoch_seconds_to_timestamp(seconds: Column) -> Column:
 
     NaN, infinities and values beyond the timestamp range give NULL.
     """
-    micros = F.round(seconds * F.lit(1_000_000.0)).cast("long")
-    return F.when(F.abs(seconds) < F.lit(MAX_EPOCH_SECONDS), F.timestamp_micros(micros))
+    micros = F.round(seconds * F.lit(1_000_000.0))
+    return F.when(F.abs(micros) < F.lit(MICROS_LIMIT), F.timestamp_micros(micros.cast("long")))
 
 
 def timestamp_to_epoch_seconds(ts: Column) -> Column:
@@ -68,8 +71,12 @@ def timestamp_to_epoch_seconds(ts: Column) -> Column:
 
 
 def seconds_between(later: Column, earlier: Column) -> Column:
-    """``later - earlier`` in seconds, as a double, exact to the microsecond."""
-    return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)
+    """``later - earlier`` in seconds, as a double, exact to the microsecond.
+
+    Times over 292,000 years apart are subtracted as doubles.
+    """
+    a, b = F.unix_micros(later), F.unix_micros(earlier)
+    return F.coalesce(F.try_subtract(a, b), a.cast("double") - b.cast("double")) / F.lit(1_000_000.0)
 
 
 def payload_text(value: Column) -> Column:
@@ -80,12 +87,16 @@ def payload_text(value: Column) -> Column:
 def _parse_object(value: Column, schema: str) -> Column:
     """The record value as a one-element array when it is exactly one JSON object, else NULL.
 
-    Broken text, text after the object and quoting with apostrophes give NULL.
+    Broken text, text after the object and quoting with apostrophes give NULL. The
+    parser stops at the first complete list, so the value is listed together with a
+    marker: text that ends the list early hides the marker.
     """
-    listed = F.concat(F.lit("["), payload_text(value), F.lit("]"))
+    listed = F.concat(F.lit("["), payload_text(value), F.lit(f',{{"{END_MARKER}":true}}]'))
     parsed = F.from_json(listed, f"array<{schema}>", {"allowSingleQuotes": "false"})
     # handed on through an array, so that the text is parsed once
-    return F.get(F.filter(F.array(parsed), lambda objects: F.size(objects) == 1), F.lit(0))
+    whole = F.filter(F.array(parsed), lambda objects: (F.size(objects) == 2)
+                     & F.get(objects, F.lit(1))[END_MARKER].isNotNull())
+    return F.get(F.transform(whole, lambda objects: F.slice(objects, 1, 1)), F.lit(0))
 
 
 def parse_payload(value: Column) -> Column:
@@ -96,6 +107,11 @@ def parse_payload(value: Column) -> Column:
     return _parse_object(value, _PAYLOAD_PARSE_SCHEMA)
 
 
+def parse_fields(value: Column) -> Column:
+    """All fields of the payload, by name, as variants: a map in a one-element array; NULL unless one JSON object."""
+    return _parse_object(value, "map<string, variant>")
+
+
 def payload_number(field: Column) -> Column:
     """The parsed field as a double when it was a JSON number, else NULL."""
     # text and booleans would convert; objects and arrays give NULL by themselves

@@ -30,9 +30,15 @@ def utc_hour(ts: Column) -> Column:
     return F.date_trunc("hour", ts)
 
 
+def bucket_index(micros: Column, width: int) -> Column:
+    """Number of the bucket of ``width`` that a long falls in, counted from zero (floor division)."""
+    below = F.when(micros % F.lit(width) < 0, F.lit(1)).otherwise(F.lit(0))
+    return F.call_function("div", micros, F.lit(width)) - below
+
+
 def minute_index(ts: Column) -> Column:
     """Whole minutes since the epoch (floor), as a long."""
-    return F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_MINUTE)).cast("long")
+    return bucket_index(F.unix_micros(ts), MICROS_PER_MINUTE)
 
 
 def normalise_status(status: Column) -> Column:

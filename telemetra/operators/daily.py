@@ -67,15 +67,16 @@ def busy_device_days(readings: DataFrame, threshold: int = DEFAULT_THRESHOLD,
     return stats.select(*cols, *(["readings"] if with_counts else []))
 
 
-def with_day_statistics(readings: DataFrame, stats: DataFrame, salts: int = 32) -> DataFrame:
-    """Join readings to the statistics of their device-day.
+def with_day_statistics(readings: DataFrame, stats: DataFrame, salts: int = 32,
+                        keys: list[str] = DAY_KEYS) -> DataFrame:
+    """Join readings to the statistics of their device-day (or other ``keys``).
 
     A device-day's readings are spread over ``salts`` keys, each with a copy of
     its one row of statistics, so a busy device-day is never one task's work.
     """
     spread = F.pmod(F.xxhash64(*readings.columns), F.lit(salts)).cast("int")
     copies = stats.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return readings.withColumn("_salt", spread).join(copies, [*DAY_KEYS, "_salt"]).drop("_salt")
+    return readings.withColumn("_salt", spread).join(copies, [*keys, "_salt"]).drop("_salt")
 
 
 def sigma_band(sigmas: float = DEFAULT_SIGMAS) -> tuple[Column, Column]:

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from telemetra.functions.codec import seconds_between
+from telemetra.functions.labels import bucket_index
 from telemetra.operators.ordered import prior_running_max
 
 ARRIVAL_ORDER = ["timestamp", "partition", "offset", "topic"]
@@ -39,12 +41,12 @@ def late_reading_audit(clean: DataFrame, delay_seconds: float = 60.0) -> DataFra
     records = records.withColumn("_et", F.unix_micros("event_time"))
     marked = prior_running_max(records, ARRIVAL_ORDER, "_et", "_max_before")
     late = marked.where(F.col("_max_before").isNotNull()
-                        & (F.col("_et") < F.col("_max_before") - F.lit(delay)))
+                        & (F.col("_et") < F.try_subtract(F.col("_max_before"), F.lit(delay))))
+    watermark = F.col("_max_before") - F.lit(delay)
     return (late.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
             .select("partition", "offset", "device_id", "event_time",
                     F.col("timestamp").alias("broker_time"),
-                    ((F.col("_max_before") - F.lit(delay) - F.col("_et")) / F.lit(1e6))
-                    .alias("behind_seconds")))
+                    seconds_between(F.timestamp_micros(watermark), F.col("event_time")).alias("behind_seconds")))
 
 
 def streaming_late_drop(clean: DataFrame, trigger_seconds: float = 60.0,
@@ -68,7 +70,7 @@ def streaming_late_drop(clean: DataFrame, trigger_seconds: float = 60.0,
     delay = int(round(delay_seconds * 1_000_000))
     width = int(round(width_seconds * 1_000_000))
     readings = (clean.where(F.col("event_time").isNotNull())
-                .withColumn("_batch", F.floor(F.unix_micros("timestamp") / F.lit(trig)).cast("long"))
+                .withColumn("_batch", bucket_index(F.unix_micros("timestamp"), trig))
                 .withColumn("_et", F.unix_micros("event_time")))
     batches = readings.groupBy("_batch").agg(F.max("_et").alias("_batch_max"))
     order = Window.orderBy("_batch")
@@ -81,7 +83,7 @@ def streaming_late_drop(clean: DataFrame, trigger_seconds: float = 60.0,
     judged = F.when(F.col("_prev_batch") == F.col("_batch") - 1, F.col("_max_before_prev")) \
         .otherwise(F.col("_max_before"))
     timeline = timeline.select("_batch", (judged - F.lit(delay)).alias("_watermark"))
-    window_end = (F.floor(F.col("_et") / F.lit(width)) + 1) * F.lit(width)
+    window_end = (bucket_index(F.col("_et"), width) + 1) * F.lit(width)
     dropped = (readings.join(timeline, "_batch")
                .where(F.col("_watermark").isNotNull() & (window_end <= F.col("_watermark"))))
     return dropped.select(

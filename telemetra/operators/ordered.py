@@ -199,7 +199,7 @@ def rolling_mean(df: DataFrame, keys: list[str], order: list[str], value: str, o
     first_of = {r["_chunk"]: tuple(r["_first"]) for r in ends}
     newest = Window.partitionBy("_chunk").orderBy(*[F.col(c).desc() for c in order])
     last_rows = chunked.join(
-        spark.createDataFrame([(c, *k) for c, k in last_of.items()], ["_chunk", *keys]),
+        spark.createDataFrame([(c, *k) for c, k in last_of.items()], chunked.select("_chunk", *keys).schema),
         ["_chunk", *keys], "left_semi")
     tails: dict[int, list[float]] = {}
     for r in (last_rows.withColumn("_rn", F.row_number().over(newest))

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from telemetra.functions.codec import payload_fields, payload_text
+from telemetra.functions.codec import payload_fields, payload_text, seconds_between
 from telemetra.functions.labels import normalise_key
 
 EVENT_DATASET = "device_event"
@@ -105,13 +105,13 @@ def implausible_event_times(decoded: DataFrame, ahead_seconds: float = 86_400.0,
     Expects ``partition``, ``offset``, broker ``timestamp`` and ``_object``
     (value is a JSON object) next to the decoded columns.
     """
-    skew_micros = F.unix_micros("timestamp") - F.unix_micros("event_time")
+    skew = seconds_between(F.col("timestamp"), F.col("event_time"))
     flagged = decoded.where(
         F.col("_object") & (F.col("event_time").isNull()
-                            | (skew_micros < F.lit(-int(ahead_seconds * 1e6)))
-                            | (skew_micros > F.lit(int(behind_seconds * 1e6)))))
+                            | (skew < F.lit(-ahead_seconds))
+                            | (skew > F.lit(behind_seconds))))
     return flagged.select("partition", "offset", "device_id", "event_time",
-                          (skew_micros / F.lit(1e6)).alias("skew_seconds"))
+                          skew.alias("skew_seconds"))
 
 
 def key_variants(messages: DataFrame) -> DataFrame:

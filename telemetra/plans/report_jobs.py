@@ -134,15 +134,15 @@ SELECT * FROM upd_report
 
 def update_report(spark: SparkSession, report_path: str, archived: DataFrame,
                   new_readings: DataFrame, threshold: int = ops.DEFAULT_THRESHOLD) -> None:
-    """Recompute the report for the dates present in ``new_readings`` only.
+    """Recompute the report, stored by date, for the dates present in ``new_readings`` only.
 
     The device-days of those dates are recomputed from the archive and the new
-    readings together; rows of other dates are kept as stored. When
-    ``archived`` carries a ``date`` partition column (see
+    readings together and replace the dates' folders; others aren't touched. A date
+    that is left without busy devices is emptied. When ``archived`` carries a
+    ``date`` partition column (see
     :func:`telemetra.sources.archive.write_archive_by_day`), the join on the
     affected dates prunes the archive's other days at run time (dynamic
-    partition pruning), so only those days are read. The updated report is
-    checkpointed before it replaces the files it was read from.
+    partition pruning), so only those days are read.
     """
     sess.ensure_checkpoint_dir(spark)
     affected = (new_readings.where(F.col("event_time").isNotNull())
@@ -151,12 +151,10 @@ def update_report(spark: SparkSession, report_path: str, archived: DataFrame,
         archived = archived.withColumn("date", F.to_date("event_time"))
     fresh = new_readings.withColumn("date", F.to_date("event_time"))
     scoped = (archived.select(*READING_COLUMNS, "date").join(affected, "date", "left_semi")
-              .unionByName(fresh.select(*READING_COLUMNS, "date").join(affected, "date", "left_semi"))
+              .unionByName(fresh.select(*READING_COLUMNS, "date").where(F.col("date").isNotNull()))
               .select(*READING_COLUMNS))
-    recomputed = ops.trimmed_p95(scoped, threshold)
-    kept = archive.read_report_csv(spark, report_path).join(affected, "date", "left_anti")
-    updated = kept.unionByName(recomputed).checkpoint()
-    archive.write_report_csv(updated, report_path)
+    recomputed = ops.trimmed_p95(scoped, threshold).checkpoint()
+    archive.write_report_csv(archive.with_emptied(recomputed, affected), report_path, ["date"])
 
 
 def upsert_daily_percentile_report(spark: SparkSession, folder: str,
@@ -167,7 +165,7 @@ def upsert_daily_percentile_report(spark: SparkSession, folder: str,
     report_at = report_path or sess.scratch_path(spark, "percentile-report")
     archived = archive.read_with_schema(
         spark, tables.table_path(folder, "reading_archive"), READING_SCHEMA)
-    archive.write_report_csv(ops.trimmed_p95(archived, threshold), report_at)
+    archive.write_report_csv(ops.trimmed_p95(archived, threshold), report_at, ["date"])
     new_readings = clean_readings(decode_messages(tables.device_messages(spark, folder)))
     update_report(spark, report_at, archived, new_readings.select(*READING_COLUMNS), threshold)
     return archive.read_report_csv(spark, report_at)

@@ -41,7 +41,7 @@ typed AS (
          THEN json_extract_string(v, '$.status') END END AS status
   FROM obj),
 decoded AS (
-  SELECT *, CASE WHEN abs(ts_num) < 9.2e12
+  SELECT *, CASE WHEN abs(ts_num) < 9223372036854.775
                  THEN make_timestamp(CAST(round(ts_num * 1000000) AS BIGINT)) END AS event_time
   FROM typed),
 clean AS (

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
 
 from telemetra.functions.codec import READING_SCHEMA
 
@@ -34,10 +39,55 @@ REPORT_SCHEMA = T.StructType([
 ])
 
 
+# Empty text has no folder name of its own: it would share that of NULL. It gets
+# this mark, and so does text that could be mistaken for marked or NULL.
+_MARK = "~"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
+
+def folder_value(text: Column) -> Column:
+    """Text as stored in the name of a partition folder; see :func:`stored_value`."""
+    marked = (text == "") | text.startswith(_MARK) | (text == _NULL_FOLDER)
+    return F.when(marked, F.concat(F.lit(_MARK), text)).otherwise(text)
+
+
+def stored_value(folder: Column) -> Column:
+    """The text that :func:`folder_value` stored."""
+    return F.regexp_replace(folder, f"^{_MARK}", "")
+
+
+def with_folder_values(df: DataFrame, partition_by: list[str] | tuple[str, ...]) -> DataFrame:
+    """``df`` with its text partition columns as stored in folder names."""
+    text = [c for c in partition_by if isinstance(df.schema[c].dataType, T.StringType)]
+    return df.withColumns({c: folder_value(F.col(c)) for c in text})
+
+
+def partitioned_stream(df: DataFrame, path: str, checkpoint_path: str,
+                       partition_by: tuple[str, ...]) -> DataStreamWriter:
+    """Stream writer appending Parquet partitioned by the given columns."""
+    return (with_folder_values(df, partition_by).writeStream.format("parquet").outputMode("append")
+            .option("path", path).option("checkpointLocation", checkpoint_path)
+            .partitionBy(*partition_by))
+
+
+def with_emptied(rows: DataFrame, folders: DataFrame) -> DataFrame:
+    """``rows``, and for each of ``folders`` (partition columns) that they leave empty a row of nulls.
+
+    Replacing folders only touches those that receive rows; this makes a folder
+    lose its old rows even if no new ones take their place. Readers skip such rows.
+    """
+    keys = folders.columns
+    filled = rows.select(*keys).distinct()
+    same = reduce(and_, [folders[c].eqNullSafe(filled[c]) for c in keys])
+    return rows.unionByName(folders.join(filled, same, "left_anti"), allowMissingColumns=True)
+
+
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str],
                       mode: str = "append", layout: str = "rebalance") -> None:
     """Write Parquet partitioned by the given columns.
 
+    ``mode="replace"`` replaces the folders that ``df`` has rows for, and no others.
+
     ``layout`` decides which task writes which folder:
 
     - ``"rebalance"`` (default): rows are shuffled on the partition columns
@@ -56,21 +106,28 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str],
     elif layout == "spread":
         n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         df = df.repartition(n, *partition_by)
-    df.write.mode(mode).partitionBy(*partition_by).parquet(path)
+    writer = with_folder_values(df, partition_by).write.partitionBy(*partition_by)
+    if mode == "replace":
+        writer, mode = writer.option("partitionOverwriteMode", "dynamic"), "overwrite"
+    writer.mode(mode).parquet(path)
 
 
-def read_with_schema(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a partitioned Parquet folder with declared column types.
+def read_with_schema(spark: SparkSession, path: str, schema: T.StructType,
+                     text_folders: tuple[str, ...] = ()) -> DataFrame:
+    """Read Parquet with declared column types.
 
     Partition values come back as the declared types, so a device id such
     as ``0000000042`` stays text instead of becoming the number 42.
+    ``text_folders`` names the text columns that :func:`write_partitioned` or
+    :func:`partitioned_stream` stored in folder names.
     """
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    return spark.read.schema(schema).parquet(path).select(
+        *[stored_value(F.col(c)).alias(c) if c in text_folders else c for c in schema.fieldNames()])
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """Read a clean-reading archive written partitioned by device id."""
-    return read_with_schema(spark, path, READING_SCHEMA)
+    return read_with_schema(spark, path, READING_SCHEMA, ("device_id",))
 
 
 def write_archive_by_day(readings: DataFrame, path: str, mode: str = "append") -> None:
@@ -79,19 +136,24 @@ def write_archive_by_day(readings: DataFrame, path: str, mode: str = "append") -
     Jobs that touch a few days (the incremental report) then read only those
     days' folders: a filter or a join on ``date`` prunes the others.
     """
-    from pyspark.sql import functions as F
     dated = readings.withColumn("date", F.to_date("event_time"))
     write_partitioned(dated, path, ["date", "device_id"], mode)
 
 
 def read_archive_by_day(spark: SparkSession, path: str) -> DataFrame:
     """Read an archive written by :func:`write_archive_by_day`, date included."""
-    return read_with_schema(spark, path, ARCHIVE_BY_DAY_SCHEMA)
+    return read_with_schema(spark, path, ARCHIVE_BY_DAY_SCHEMA, ("device_id",))
 
 
 def read_window_stats(spark: SparkSession, path: str) -> DataFrame:
     """Read a window statistics table written partitioned by device and label."""
-    return read_with_schema(spark, path, WINDOW_STATS_SCHEMA)
+    stats = read_with_schema(spark, path, WINDOW_STATS_SCHEMA, ("device_id", "window_start"))
+    return stats.where(F.col("window").isNotNull())  # rows of emptied folders
+
+
+# Every value is quoted, so ids may hold quotes, commas and line breaks; NULL is
+# written as a text that no id has, so that empty ids stay empty.
+_CSV = {"header": True, "escape": '"', "nullValue": "\x00NULL", "emptyValue": ""}
 
 
 def write_report_csv(report: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -101,7 +163,7 @@ def write_report_csv(report: DataFrame, path: str, partition_by: list[str] | Non
     replaced (dynamic partition overwrite); the others stay as they are.
     """
     writer = report.select(*REPORT_SCHEMA.fieldNames()).write.options(
-        header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        **_CSV, quoteAll=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     if partition_by:
         writer = (writer.mode("overwrite").partitionBy(*partition_by)
                   .option("partitionOverwriteMode", "dynamic"))
@@ -112,5 +174,6 @@ def write_report_csv(report: DataFrame, path: str, partition_by: list[str] | Non
 
 def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the CSV report back with its declared types."""
-    return (spark.read.option("header", True).schema(REPORT_SCHEMA).csv(path)
-            .select(*REPORT_SCHEMA.fieldNames()))
+    report = spark.read.options(**_CSV, multiLine=True).schema(REPORT_SCHEMA).csv(path)
+    # a report has no rows without a device but those of emptied folders
+    return report.select(*REPORT_SCHEMA.fieldNames()).where(F.col("device_id").isNotNull())

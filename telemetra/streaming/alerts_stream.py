@@ -52,7 +52,7 @@ def _advance(k: int):
             first, last, n, lt, lb, lr = state.get
         else:
             first, last, n, lt, lb, lr = None, None, 0, None, None, None
-        out = []
+        out = {}  # one row per run, as it is after the batch
         for row in batch.itertuples(index=False):
             here = (row.trigger_time, row.batch_id, row.run_id)
             if lt is not None and here <= (lt, lb, lr):
@@ -63,12 +63,12 @@ def _advance(k: int):
                     first = row.trigger_time
                 last, n = row.trigger_time, n + 1
                 if n >= k:
-                    out.append((key[0], first, last, n))
+                    out[first] = (key[0], first, last, n)
             else:
                 first, last, n = None, None, 0
         state.update((first, last, n, lt, lb, lr))
         if out:
-            yield pd.DataFrame(out, columns=ALERT_SCHEMA.fieldNames())
+            yield pd.DataFrame(list(out.values()), columns=ALERT_SCHEMA.fieldNames())
     return step
 
 

@@ -30,10 +30,7 @@ def unique_readings(messages: DataFrame, delay: str = "10 minutes") -> DataFrame
 def dedupe_writer(messages: DataFrame, output_path: str, checkpoint_path: str,
                   trigger: str | None = DEFAULT_TRIGGER, delay: str = "10 minutes") -> DataStreamWriter:
     """Stream writer appending de-duplicated readings to an archive by device."""
-    writer = (unique_readings(messages, delay).writeStream.format("parquet").outputMode("append")
-              .option("path", output_path).option("checkpointLocation", checkpoint_path)
-              .partitionBy("device_id"))
-    return with_trigger(writer, trigger)
+    return with_trigger(archive.partitioned_stream(unique_readings(messages, delay), output_path, checkpoint_path, ("device_id",)), trigger)
 
 
 def stream_dedupe_readings(spark: SparkSession, folder: str, output_path: str | None = None,

@@ -144,7 +144,7 @@ def test_incremental_report_reads_only_affected_days(spark, scratch):
     by_day = archive.read_archive_by_day(spark, f"{scratch}/by_day")
     report = f"{scratch}/report"
     from telemetra.operators.daily import trimmed_p95
-    archive.write_report_csv(trimmed_p95(by_day.drop("date")), report)
+    archive.write_report_csv(trimmed_p95(by_day.drop("date")), report, ["date"])
     new = by_day.where("date = DATE'2024-03-05'").drop("date").limit(50)
     report_jobs.update_report(spark, report, by_day, new)
     got = archive.read_report_csv(spark, report)

@@ -12,6 +12,8 @@ checkpointed so chunk numbers stay fixed while both passes read them.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pandas as pd
@@ -226,37 +228,31 @@ def rolling_mean(df: DataFrame, keys: list[str], order: list[str], value: str, o
     return result.withColumnRenamed("_rolling", out)
 
 
-# Largest number of distinct values per group for which the running count is
-# taken with a plain window over the group's value counts.
-WINDOW_DISTINCT_LIMIT = 1_000_000
-
-
 def exact_percentiles(df: DataFrame, keys: list[str], value: str,
                       probabilities: dict[str, float]) -> DataFrame:
     """Per group, the ceil(p n)-th smallest ``value`` for each named probability.
 
-    Rows are first counted per (group, value), a shuffle keyed by the value
-    too, so one large group is spread over many tasks; a percentile is the
-    value whose running count in value order first reaches ceil(p n). The
-    running count is a window over each group's value counts when no group
-    has more than ``WINDOW_DISTINCT_LIMIT`` distinct values (checked first),
-    and the chunked scan otherwise, so memory per task stays bounded however
-    large or varied a group is. NULL values are ignored.
+    Rows are first counted per (group, value), so repeats cost nothing more, and the
+    counts are range-partitioned into chunks in value order. Chunk totals tell which
+    chunk of a group holds a wanted rank; only those chunks are ordered, each by
+    itself. However large or varied a group is, no task holds more than a chunk.
+    NULL values, and groups with a NULL key, are left out.
     """
-    counts = (df.where(F.col(value).isNotNull()).groupBy(*keys, value)
-              .agg(F.count(F.lit(1)).alias("_n")))
-    widest = counts.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    if widest <= WINDOW_DISTINCT_LIMIT:
-        earlier = (Window.partitionBy(*keys).orderBy(value)
-                   .rowsBetween(Window.unboundedPreceding, -1))
-        running = counts.withColumn("_below", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    else:
-        running = prior_running(counts, keys, [value], "_n", "_below", "sum")
-    totals = counts.groupBy(*keys).agg(F.sum("_n").alias("_total"))
-    ranked = running.join(totals, keys)
-    picks = []
-    for name, p in probabilities.items():
-        rank = F.ceil(F.lit(p) * F.col("_total"))
-        hit = (F.col("_below") < rank) & (F.col("_below") + F.col("_n") >= rank)
-        picks.append(F.max(F.when(hit, F.col(value))).alias(name))
-    return ranked.groupBy(*keys).agg(*picks)
+    sess.ensure_checkpoint_dir(df.sparkSession)
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+    counts = _range_chunks(counts, [*keys, value], None).withColumn("_chunk", F.spark_partition_id()).checkpoint()
+
+    group = Window.partitionBy(*keys)
+    before = group.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = (counts.groupBy(*keys, "_chunk").agg(F.sum("_n").alias("_in"))
+              .withColumns({"_before": F.coalesce(F.sum("_in").over(before), F.lit(0)), "_total": F.sum("_in").over(group)}))
+    ranks = {name: F.ceil(F.lit(p) * F.col("_total")) for name, p in probabilities.items()}
+    holds = [(F.col("_before") < rank) & (rank <= F.col("_before") + F.col("_in")) for rank in ranks.values()]
+    wanted = chunks.where(reduce(or_, holds)).drop("_in")
+
+    earlier = Window.partitionBy(*keys, "_chunk").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = counts.join(wanted, [*keys, "_chunk"]).withColumn(
+        "_below", F.col("_before") + F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    return ranked.groupBy(*keys).agg(*[
+        F.max(F.when((F.col("_below") < rank) & (F.col("_below") + F.col("_n") >= rank), F.col(value))).alias(name)
+        for name, rank in ranks.items()])

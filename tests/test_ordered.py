@@ -3,6 +3,8 @@
 import datetime as dt
 import random
 
+import pytest
+
 import pandas as pd
 from pyspark.sql import functions as F
 
@@ -84,7 +86,8 @@ def test_rolling_mean_across_chunks_matches_brute_force(spark):
             assert (m != m and want != want) or abs(m - want) < 1e-9, (key, pos, m, want)
 
 
-def test_exact_percentiles_both_ways_match_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize("coalesce", ["true", "false"])  # one chunk, and many for the busy group
+def test_exact_percentiles_match_brute_force(spark, coalesce):
     import math
     from telemetra.operators import ordered
     rnd = random.Random(5)
@@ -96,10 +99,13 @@ def test_exact_percentiles_both_ways_match_brute_force(spark, monkeypatch):
     for key in {k for k, _ in rows}:
         vals = sorted(v for k, v in rows if k == key)
         want[key] = tuple(vals[math.ceil(p * len(vals)) - 1] for p in probs.values())
-    window_way = {r.k: (r.p50, r.p95, r.p99) for r in ordered.exact_percentiles(df, ["k"], "v", probs).collect()}
-    monkeypatch.setattr(ordered, "WINDOW_DISTINCT_LIMIT", 10)
-    scan_way = {r.k: (r.p50, r.p95, r.p99) for r in ordered.exact_percentiles(df, ["k"], "v", probs).collect()}
-    assert window_way == want and scan_way == want
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
+    try:
+        got = {r.k: (r.p50, r.p95, r.p99) for r in ordered.exact_percentiles(df, ["k"], "v", probs).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert got == want
 
 
 def test_clock_skew_median_never_gathers_a_device_in_one_aggregate(spark, capsys):

@@ -102,7 +102,10 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def similar_sets(sets: DataFrame) -> DataFrame:
     """Component of every set (digest, n, tokens) that is linked to another: node, component."""
     sets = _shared_tokens(sets).checkpoint()
-    fronts = sets.select("digest", "n", F.size("tokens").alias("shared"), F.explode("front").alias("token"))
+    shared = F.size("tokens")
+    # `left`: tokens from this one on, which are all that two sets can share if it is the first they share
+    fronts = (sets.select("digest", "n", shared.alias("shared"), F.posexplode("front").alias("place", "token"))
+              .withColumn("left", F.col("shared") - F.col("place")).drop("place"))
 
     leaders = fronts.groupBy("token").agg(F.min(F.struct(F.col("n") - F.col("shared"), "digest")).alias("leader"))
     stars = (fronts.join(leaders, "token").groupBy(F.col("digest").alias("b")).agg(F.min("leader").alias("leader"))
@@ -115,12 +118,12 @@ def similar_sets(sets: DataFrame) -> DataFrame:
              .groupBy("token").agg(F.count("*").alias("components"), F.max(F.struct("sets", "component")).alias("main"))
              .filter("components > 1").select("token", F.col("main.component").alias("main")))
     fronts = fronts.join(mixed, "token")
-    a, b = (fronts.select("token", "main", *(F.col(c).alias(f"{c}_{x}") for c in ("digest", "n", "shared", "component")))
+    a, b = (fronts.select("token", "main", *(F.col(c).alias(f"{c}_{x}") for c in ("digest", "n", "left", "component")))
             for x in "ab")
     # every pair across components has a side outside the token's main one
     rest = (a.filter("component_a != main").join(b.drop("main"), "token").filter("component_a != component_b")
             .filter((F.col("component_b") == F.col("main")) | (F.col("digest_a") < F.col("digest_b")))
-            .filter(F.least("shared_a", "shared_b") * (5 + FIFTHS) >= (F.col("n_a") + F.col("n_b")) * FIFTHS)
+            .filter(F.least("left_a", "left_b") * (5 + FIFTHS) >= (F.col("n_a") + F.col("n_b")) * FIFTHS)
             .select(F.col("digest_a").alias("a"), F.col("digest_b").alias("b")).distinct())
     return components(links.unionAll(_linked(rest, sets)))
 

@@ -24,6 +24,8 @@ from telemetra.sources.tables import read_table
 LEADING_WORDS = 3
 #: The words after the leading ones are summed up in this many bytes.
 PLACES = 16
+#: Words that lines with other differences than digits must have in common at least.
+LEAST_FIXED = 9
 
 _DIGIT = np.zeros(256, dtype=bool)
 _DIGIT[48:58] = True
@@ -123,11 +125,13 @@ def _whole_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _generalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Lines (leaf, p0, p1) that have the template of another one (t0, t1)."""
+    """Lines (leaf, p0, p1) that share a template, and the line it is taken from (t0, t1)."""
     for table in _whole_leaves(batches):
         leaf, p0, p1 = (table.column(name).to_numpy() for name in ("leaf", "p0", "p1"))
         found = _first_alike(leaf, np.stack([p0, p1], axis=1).view(np.uint8))
-        others = np.flatnonzero(found != np.arange(len(found)))
+        filled = (leaf & (PLACES - 1)) + 1
+        shared = np.bincount(found, minlength=len(found))[found] > 1
+        others = np.flatnonzero(shared & (filled - filled // 4 + LEADING_WORDS >= LEAST_FIXED))
         yield pa.RecordBatch.from_pydict({"leaf": leaf[others], "p0": p0[others], "p1": p1[others],
                                           "t0": p0[found[others]], "t1": p1[found[others]]})
 
@@ -150,13 +154,16 @@ def parsed_lines(docs: DataFrame, least_words: int) -> DataFrame:
         parse, f"doc_id {kind}, row long, line int, leaf long, p0 long, p1 long")
 
 
-def drop_recurring_lines(docs: DataFrame, least_documents: int = 2, least_words: int = 5) -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, least_documents: int = 2, least_words: int = 5,
+                         least_varied: int = 5) -> DataFrame:
     """`docs` with recurring lines taken out of `text`, and their number in `dropped_lines`.
 
-    A template recurs if at least `least_documents` documents have it; the first
-    line with it (by doc_id, then place) stays. Lines of fewer than `least_words`
-    words always stay. Lines share a template if they agree in length, leading words
-    and three quarters of the others. Equal rows count as one document and are treated alike; a null text
+    A line recurs if at least `least_documents` documents have it, where all words
+    with digits count as equal. Lines may also share a template with other words in
+    places: they must agree in length, leading words and three quarters of the others,
+    `LEAST_FIXED` words in all. As prose may agree by chance, that takes
+    `least_varied` documents. The first line (by doc_id, then place) stays. Lines of
+    fewer than `least_words` words always stay. Equal rows count as one document and are treated alike; a null text
     stays null.
     """
     sess.ensure_checkpoint_dir(docs.sparkSession)
@@ -169,12 +176,15 @@ def drop_recurring_lines(docs: DataFrame, least_documents: int = 2, least_words:
     generalised = (shared.groupBy("leaf", "p0", "p1").agg(F.count("*").alias("n")).repartition("leaf")
                    .sortWithinPartitions("leaf", F.desc("n"), "p0", "p1")
                    .mapInArrow(_generalise, "leaf long, p0 long, p1 long, t0 long, t1 long"))
+    exact, varied = F.xxhash64("leaf", "p0", "p1"), F.xxhash64(F.lit(1), "leaf", "t0", "t1")
+    templates = F.when(F.col("t0").isNull(), F.array(F.struct(exact.alias("id"), F.lit(least_documents).alias("least")))).otherwise(
+        F.array(F.struct(exact.alias("id"), F.lit(least_documents).alias("least")),
+                F.struct(varied.alias("id"), F.lit(max(least_documents, least_varied)).alias("least"))))
     in_templates = shared.join(generalised, ["leaf", "p0", "p1"], "left").select(
-        "row", "line", F.struct("doc_id", "row", "line").alias("place"),
-        F.xxhash64("leaf", F.coalesce("t0", "p0"), F.coalesce("t1", "p1")).alias("template"))
+        "row", "line", F.struct("doc_id", "row", "line").alias("place"), F.explode(templates).alias("template"))
     recurring = (in_templates.groupBy("template", "row").agg(F.min("place").alias("place"))
                  .groupBy("template").agg(F.count("*").alias("documents"), F.min("place").alias("first"))
-                 .filter(F.col("documents") >= least_documents).drop("documents"))
+                 .filter(F.col("documents") >= F.col("template.least")).drop("documents"))
     dropped = (in_templates.join(recurring, "template").filter("not place <=> first")
                .groupBy("row").agg(F.collect_set("line").alias("_dropped")).withColumnRenamed("row", "_row"))
 

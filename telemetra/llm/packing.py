@@ -169,7 +169,7 @@ def cut(pieces: list[tuple], tokens: int) -> tuple[list[tuple], list[tuple]]:
 
 
 def pack(docs: DataFrame, tokenizer_path: str, window: int = 4096, end_id: int = 2,
-         with_ids: bool = True) -> DataFrame:
+         with_ids: bool = True, keep_words: bool = True) -> DataFrame:
     """Pack columns `doc_id` and `text` into sequences of at most `window` tokens (a power of two).
 
     A document's tokens are those of the tokenizer file plus `end_id`; a null or
@@ -177,7 +177,9 @@ def pack(docs: DataFrame, tokenizer_path: str, window: int = 4096, end_id: int =
     the document (`start`, `length`, of `doc_tokens`) and in the sequence
     (`sequence_id`, `offset`), and its ids, as little-endian unsigned 32-bit
     values if `with_ids`. Every token lies in exactly one piece. Repeated rows are packed
-    each on their own; other columns are left out.
+    each on their own; other columns are left out. With `keep_words` Python workers
+    remember the ids of words for their next task, some hundred megabytes each; leave
+    it off if other work follows on the same executors.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -223,6 +225,8 @@ def pack(docs: DataFrame, tokenizer_path: str, window: int = 4096, end_id: int =
             emit(pieces)
         if rows:
             yield taken()
+        if not keep_words:
+            word_ids.cache_clear()
 
     return docs.select("doc_id", "text").mapInArrow(pack_task, PIECE_SCHEMA)
 

@@ -66,18 +66,22 @@ def _may_have_partners(sets: DataFrame, members: DataFrame) -> DataFrame:
     """
     n = F.col("n")
     front = n - _least_common(n) + 1 + (n / 20).cast("int")
-    tokens = sets.filter("n > 0").select("digest", F.explode(F.slice("tokens", 1, front)).alias("token"))
-    repeated = tokens.groupBy("token").agg(F.count("*").alias("sets")).filter("sets > 1").select("token")
-    found = tokens.join(repeated, "token").groupBy("digest").agg(F.count("*").alias("shared"))
-    return (members.groupBy("digest", "n").agg(F.min("row").alias("row")).join(found, "digest")
-            .filter(F.col("shared") > (_least_common(n) / 20).cast("int")).select("digest", "row"))
+    # shuffled once, for counting and for what is counted, as long as both read the same rows and columns
+    tokens = sets.filter("n > 0 and digest is not null").select("digest", F.explode(F.slice("tokens", 1, front)).alias("token")).repartition("token")
+    repeated = tokens.groupBy("token").agg(F.min("digest").alias("low"), F.max("digest").alias("high")).filter("low < high")
+    found = tokens.join(repeated.select("token"), "token").groupBy("digest").agg(F.count("*").alias("shared"))
+    # every copy of a set adds its tokens
+    return (members.groupBy("digest", "n").agg(F.min("row").alias("row"), F.count("*").alias("copies")).join(found, "digest")
+            .filter(F.col("shared") > F.col("copies") * (_least_common(n) / 20).cast("int")).select("digest", "row"))
 
 
 def _shared_tokens(sets: DataFrame) -> DataFrame:
     """Sets (digest, n, tokens) reduced to tokens that other sets have too, if enough are left:
     digest, n, tokens, and the front under two orders, rarest tokens first."""
-    tokens = sets.select("digest", "n", F.explode("tokens").alias("token"))
-    counts = tokens.groupBy("token").agg(F.count("*").alias("sets")).filter("sets > 1")
+    # shuffled once here as well
+    tokens = (sets.filter("n is not null and digest is not null")
+              .select("digest", "n", F.explode("tokens").alias("token")).repartition("token"))
+    counts = tokens.groupBy("token").agg(F.count(F.when(F.col("n") > 0, F.col("digest"))).alias("sets")).filter("sets > 1")
     ordered = (tokens.join(counts, "token").groupBy("digest", "n")
                .agg(F.collect_list(F.struct("sets", "token")).alias("ordered"))
                .filter(F.size("ordered") >= _least_common(F.col("n"))))

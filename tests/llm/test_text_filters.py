@@ -77,6 +77,14 @@ def test_every_template_of_lines_that_start_alike_is_found(spark):
     assert {(r.doc_id, r.text) for r in found} == {docs[0], *((i, text.split("\n")[2]) for i, text in docs[1:])}
 
 
+def test_prose_that_differs_in_a_word_stays(spark):
+    docs = [(i, f"He said that the man was {word}") for i, word in enumerate(["old", "ill", "tall", "gone", "poor", "late"])]
+    long = " ".join(sentence(3, 14))
+    docs += [(10 + i, f"{long} {word} {long}") for i, word in enumerate(["old", "ill", "tall"])]
+    found = line_templates.drop_recurring_lines(spark.createDataFrame(docs, SCHEMA)).collect()
+    assert {(r.doc_id, r.text) for r in found} == set(docs)
+
+
 def test_long_passage_of_two_documents_stays_in_the_first(spark):
     passage = " ".join(sentence(7, 60))
     docs = [(i, f"{' '.join(sentence(20 + i, 9))}\n{passage}") for i in (1, 2)]

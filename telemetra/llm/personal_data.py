@@ -1,10 +1,10 @@
 """Personal data: known formats, and identifiers found by the words that introduce them.
 
 E-mail addresses, IP addresses, payment cards and phone numbers are found by
-their format. They are the seeds of a bootstrap: the words just before them
-become patterns, a pattern is trusted by the share of its identifiers that are
-known, an identifier by the patterns it follows, and trusted patterns mark
-further identifiers, of kind `id`.
+their format. With long runs that look like generated keys they are the seeds of a
+bootstrap: the words just before and after them become patterns, a pattern is
+trusted by the share of its identifiers that are known, an identifier by the
+patterns it stands in, and trusted patterns mark further identifiers, of kind `id`.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ _MARKS = {"email": "@", "ip": ".", "phone": "+"}
 #: Something that may be an identifier: a run of these characters with a digit in it.
 CANDIDATE = r"(?:\G|(?<![A-Za-z0-9@._%+-]))[A-Za-z@._%+-]*+[0-9][A-Za-z0-9@._%+-]*+"
 SHORTEST_ID = 8
+#: What is taken for a generated key: letters and digits in one long run.
+KEY = r"^(?=.*[A-Za-z])(?=.*[0-9])[A-Za-z0-9_-]{20,}$"
 
 _IP_PART = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _SPANS = "array<struct<start: int, end: int>>"
@@ -78,34 +80,48 @@ def _running_totals(numbers: Column, block: int = 512) -> Column:
 
 
 def _matches(text: Column, pattern: str) -> Column:
-    """Leftmost matches of a pattern: array of found, before (the text since the last match), start and end."""
+    """Leftmost matches of a pattern: array of found, before and after (the text since the last
+    match and up to the next), start and end."""
     def place(found: Column, between: Column) -> Column:
         # each match ends where the one before did, plus the text between the two, plus its own length
         steps = F.zip_with(between, found, lambda gap, own: F.length(gap) + F.coalesce(F.length(own), F.lit(0)))
         ends = _with(steps, lambda numbers: _running_totals(numbers))
-        zipped = F.arrays_zip(found.alias("found"), between.alias("before"), ends.alias("end"))
+        after = F.slice(between, F.lit(2), F.size(between))
+        zipped = F.arrays_zip(found.alias("found"), between.alias("before"), after.alias("after"), ends.alias("end"))
         return F.transform(F.filter(zipped, lambda x: x["found"].isNotNull()), lambda x: F.struct(
-            x["found"].alias("found"), x["before"].alias("before"),
+            x["found"].alias("found"), x["before"].alias("before"), x["after"].alias("after"),
             (x["end"] - F.length(x["found"])).alias("start"), x["end"].alias("end")))
 
     return _with(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
                  lambda found: _with(F.split(text, pattern, -1), lambda between: place(found, between)))
 
 
-def base_spans(text: Column, kind: str) -> Column:
-    """Where a kind of personal data stands in a text: array of start and end (exclusive), in characters."""
+def _in_context(matches: Column) -> Column:
+    """Matches as start, end, id (their text) and patterns: the words around them, as `word _` and `_ word`."""
+    def patterns(x: Column) -> Column:
+        before = F.regexp_extract(F.right(x["before"], F.lit(60)), r"([\p{L}_]+)[^\p{L}_]*$", 1)
+        after = F.regexp_extract(F.left(x["after"], F.lit(60)), r"^[^\p{L}_]*([\p{L}_]+)", 1)
+        return F.concat(F.when(before != "", F.array(F.concat(F.lower(before), F.lit(" _")))).otherwise(F.array().cast("array<string>")),
+                        F.when(after != "", F.array(F.concat(F.lit("_ "), F.lower(after)))).otherwise(F.array().cast("array<string>")))
+
+    return F.transform(matches, lambda x: F.struct(
+        x["start"].alias("start"), x["end"].alias("end"), x["found"].alias("id"), patterns(x).alias("patterns")))
+
+
+def _base(text: Column, kind: str) -> Column:
+    """Matches of a kind of personal data, in context; null if there are none."""
     valid = F.filter(_matches(text, FORMATS[kind]), lambda x: _valid(kind, x["found"]))
-    spans = F.transform(valid, lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end")))
-    return F.when(text.contains(_MARKS.get(kind, "")) & text.rlike(FORMATS[kind]), spans).otherwise(F.array()).cast(_SPANS)
+    return F.when(text.contains(_MARKS.get(kind, "")) & text.rlike(FORMATS[kind]), _in_context(valid))
+
+
+def _spans(found: Column) -> Column:
+    return F.coalesce(F.transform(found, lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"))), F.array().cast(_SPANS))
 
 
 def _candidates(text: Column) -> Column:
-    """Possible identifiers: the word before, the identifier, its start and end."""
+    """Possible identifiers, in context."""
     long_enough = F.filter(_matches(text, CANDIDATE), lambda x: F.length(x["found"]) >= SHORTEST_ID)
-    listed = F.transform(long_enough, lambda x: F.struct(
-        F.lower(F.regexp_extract(F.right(x["before"], F.lit(60)), r"([\p{L}_]+)[^\p{L}_]*$", 1)).alias("pattern"),
-        x["found"].alias("id"), x["start"].alias("start"), x["end"].alias("end")))
-    return F.when(text.rlike("[0-9]"), F.filter(listed, lambda x: x["pattern"] != ""))
+    return F.when(text.rlike("[0-9]"), _in_context(long_enough))
 
 
 def trusted_patterns(seen: DataFrame, rounds: int = 3, trust_from: float = 0.8, least_known: int = 3) -> DataFrame:
@@ -133,21 +149,25 @@ def personal_data(docs: DataFrame) -> DataFrame:
     FORMATS, and `id`, the spans that trusted patterns add.
 
     Null texts count as empty. Spans count characters, end exclusive; those of one
-    kind never overlap, and `id` leaves out what another kind covers.
+    kind never overlap, and `id` leaves out what another kind covers. Repeated rows
+    get the same spans; they lend a pattern no more weight, as each identifier counts
+    once. An empty table gives no rows.
     """
     sess.ensure_checkpoint_dir(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
     found = docs.select("doc_id", text.alias("text")).select(
-        "doc_id", F.xxhash64("doc_id", "text").alias("row"),
-        *(base_spans(F.col("text"), kind).alias(kind) for kind in FORMATS),
+        "doc_id", F.xxhash64("doc_id", "text").alias("row"), *(_base(F.col("text"), kind).alias(kind) for kind in FORMATS),
         _candidates(F.col("text")).alias("candidates")).checkpoint()
-    known = F.exists(F.concat(*FORMATS), lambda s: (s["start"] < F.col("c.end")) & (F.col("c.start") < s["end"]))
-    seen = (found.select("row", *FORMATS, F.explode("candidates").alias("c"))
-            .select("row", "c.*", known.alias("known")))
-    added = (seen.filter("not known").join(trusted_patterns(seen), "pattern", "left_semi")
+    base = F.flatten(F.array_compact(F.array(*FORMATS)))
+    covered = F.exists(base, lambda s: (s["start"] < F.col("c.end")) & (F.col("c.start") < s["end"]))
+    others = (found.select("row", *FORMATS, F.explode("candidates").alias("c")).filter(~covered)
+              .select("row", "c.*", F.col("c.id").rlike(KEY).alias("known")))
+    seeds = found.select("row", F.explode(base).alias("c")).select("row", "c.*", F.lit(True).alias("known"))
+    seen = seeds.unionByName(others).select("id", "known", F.explode("patterns").alias("pattern"))
+    added = (others.withColumn("pattern", F.explode("patterns")).join(trusted_patterns(seen), "pattern", "left_semi")
              .groupBy("row").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("id")))
-    return found.drop("candidates").join(added, "row", "left").drop("row").withColumn(
-        "id", F.coalesce("id", F.array().cast(_SPANS)))
+    return found.select("doc_id", "row", *(_spans(F.col(kind)).alias(kind) for kind in FORMATS)).join(
+        added, "row", "left").drop("row").withColumn("id", F.coalesce("id", F.array().cast(_SPANS)))
 
 
 def _listed(kind: str) -> Column:

@@ -115,6 +115,21 @@ def test_personal_data_and_discovered_identifiers(spark):
     assert all(not found[i][kind] for i in (3, 4, 5) for kind in ("email", "ip", "card", "phone", "id"))
 
 
+def test_identifiers_are_discovered_by_the_words_around_them(spark):
+    # all names, addresses and keys here are made up for the test
+    names = ["anna", "ben", "carla", "dan", "eve", "finn"]
+    docs = [(i, f"contact {name}@mail.example.org today") for i, name in enumerate(names)]
+    docs += [(20, "contact KEY12345678 or else"), (21, "we sent KEY-2468-99 today"), (22, "order 2024-03-11 came"), (23, "contact us today")]
+    docs += [(30 + i, f'{name} token = "{hashlib.md5(name.encode()).hexdigest()}" is secret') for i, name in enumerate(names)]
+    docs += [(40, "token: abc-123-x"), (41, "a token = none"), (42, "page 20240311 of it")]
+    found = {r.doc_id: [docs_text[s["start"]:s["end"]] for s in r.id] for r in personal_data.personal_data(
+        spark.createDataFrame(docs + docs[:1], SCHEMA)).collect() for docs_text in [dict(docs)[r.doc_id]]}
+    assert {i: ids for i, ids in found.items() if ids} == {
+        20: ["KEY12345678"], 21: ["KEY-2468-99"], 40: ["abc-123-x"],
+        **{30 + i: [hashlib.md5(name.encode()).hexdigest()] for i, name in enumerate(names)}}
+    assert personal_data.personal_data(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
 def test_url_verdicts(spark):
     urls = ["http://www.example.com/en/a", "https://Shop.EXAMPLE.com/en/a?x", "http://a.net/es/1", "http://a.org/page.html#top",
             "https://www.a.org/page/", "http://a.org/other", "http://a.com", None, "no address"]

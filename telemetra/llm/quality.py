@@ -91,7 +91,22 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(scores + self.bias, -30, 30)))
 
 
-def _train(examples: list[tuple[np.ndarray, np.ndarray, float]], epochs: int, rate: float,
+def _counted(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """For each text its features, how often each occurs, and its number of words.
+
+    The texts' arrays are parts of one, with small numbers, so that many texts can be held.
+    """
+    slots, valid = features(words)
+    length = np.diff(words.offsets)
+    text = np.repeat(np.arange(len(words)) << TABLE_BITS, length)
+    found, times = np.unique((text | slots)[valid], return_counts=True)
+    at, times = (found & (2**TABLE_BITS - 1)).astype(np.int32), times.astype(np.int32)
+    bounds = np.searchsorted(found, np.arange(len(words) + 1) << TABLE_BITS)
+    for i, (start, end) in enumerate(zip(bounds, bounds[1:])):
+        yield at[start:end], times[start:end], int(length[i])
+
+
+def _train(examples: list[tuple[np.ndarray, np.ndarray, int, float]], epochs: int, rate: float,
            l1: float, l2: float) -> np.ndarray:
     """Weights after follow-the-regularised-leader updates; the last one is the bias."""
     z, n = np.zeros((2, 2**TABLE_BITS + 1))
@@ -102,7 +117,8 @@ def _train(examples: list[tuple[np.ndarray, np.ndarray, float]], epochs: int, ra
 
     for _ in range(epochs):
         for i in order.permutation(len(examples)):
-            at, value, label = examples[i]
+            at, times, length, label = examples[i]
+            at, value = np.append(at, 2**TABLE_BITS), np.append(times / max(1, length), 1.0)
             w = weights(at)
             error = 1 / (1 + np.exp(-np.clip(w @ value, -30, 30))) - label
             gradient = error * value
@@ -130,12 +146,7 @@ def fit(labelled: DataFrame, shards: int = 6, epochs: int = 4, rate: float = 1.0
         for batch in batches:
             labels = batch.column(1).to_pylist()
             for words in hashed_words(batch.column(0)):
-                slots, valid = features(words)
-                for i in range(len(words)):
-                    own = slice(words.offsets[i], words.offsets[i + 1])
-                    at, times = np.unique(slots[:, own][valid[:, own]], return_counts=True)
-                    value = np.r_[times / max(1, own.stop - own.start), 1.0]
-                    examples.append((np.r_[at, 2**TABLE_BITS], value, labels[words.first_row + i]))
+                examples += [(*counted, labels[words.first_row + i]) for i, counted in enumerate(_counted(words))]
         if examples:
             weights = _train(examples, epochs, rate, l1, l2).astype(np.float32)
             yield pa.RecordBatch.from_pydict({"n": [len(examples)], "weights": [weights.tobytes()]})

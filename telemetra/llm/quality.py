@@ -13,7 +13,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -168,9 +167,10 @@ def score_quality(docs: DataFrame, model: QualityModel, accept_from: float = ACC
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(shared.value.score(pa.array(texts, type=pa.large_string(), from_pandas=True)))
+    # texts stay as Arrow holds them: as Python strings they would take several times the memory
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(shared.value.score(texts))
 
     kept = [c for c in docs.columns if c not in ("score", "predicted")]
     return docs.select(*kept, score("text").alias("score")).withColumn(

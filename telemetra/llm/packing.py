@@ -43,8 +43,8 @@ class WordIds:
     words are encoded together; every word ends in a token that marks its end.
     """
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self.tokenizer = tokenizer
+    def __init__(self, tokenizer: Tokenizer, remembered_parts: int = REMEMBERED_PARTS) -> None:
+        self.tokenizer, self.remembered_parts = tokenizer, remembered_parts
         self.known: dict[str, bytes] = {"": b""}
         suffix = tokenizer.model.end_of_word_suffix
         self.ends_word = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
@@ -88,7 +88,7 @@ class WordIds:
                 self.known[part] = self._encode(part).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.known) > REMEMBERED_PARTS:
+        if len(self.known) > self.remembered_parts:
             self.known = {"": b""}
         split = [text.replace("\n", " ").replace("\t", " ").split(" ") for text in texts]
         self._learn({part for parts in split for part in parts if part not in self.known})
@@ -96,9 +96,9 @@ class WordIds:
 
 
 @lru_cache(maxsize=1)
-def word_ids(vocabulary: str) -> WordIds:
+def word_ids(vocabulary: str, remembered_parts: int) -> WordIds:
     """Ids by a tokenizer file's content, kept from task to task."""
-    return WordIds(Tokenizer.from_str(vocabulary))
+    return WordIds(Tokenizer.from_str(vocabulary), remembered_parts)
 
 
 class Packer:
@@ -169,7 +169,7 @@ def cut(pieces: list[tuple], tokens: int) -> tuple[list[tuple], list[tuple]]:
 
 
 def pack(docs: DataFrame, tokenizer_path: str, window: int = 4096, end_id: int = 2,
-         with_ids: bool = True, keep_words: bool = True) -> DataFrame:
+         with_ids: bool = True, remembered_parts: int = REMEMBERED_PARTS) -> DataFrame:
     """Pack columns `doc_id` and `text` into sequences of at most `window` tokens (a power of two).
 
     A document's tokens are those of the tokenizer file plus `end_id`; a null or
@@ -177,16 +177,16 @@ def pack(docs: DataFrame, tokenizer_path: str, window: int = 4096, end_id: int =
     the document (`start`, `length`, of `doc_tokens`) and in the sequence
     (`sequence_id`, `offset`), and its ids, as little-endian unsigned 32-bit
     values if `with_ids`. Every token lies in exactly one piece. Repeated rows are packed
-    each on their own; other columns are left out. With `keep_words` Python workers
-    remember the ids of words for their next task, some hundred megabytes each; leave
-    it off if other work follows on the same executors.
+    each on their own; other columns are left out. Python workers remember the ids of
+    `remembered_parts` words, also for their next task, in about 250 bytes each; give
+    fewer if other work needs the executors' memory.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
     end = np.asarray([end_id], dtype="<u4").tobytes()
 
     def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, packer = word_ids(vocabulary.value), Packer(window)
+        words, packer = word_ids(vocabulary.value, remembered_parts), Packer(window)
         sequence = TaskContext.get().partitionId() << 40
         rows: list[tuple] = []
 
@@ -225,8 +225,6 @@ def pack(docs: DataFrame, tokenizer_path: str, window: int = 4096, end_id: int =
             emit(pieces)
         if rows:
             yield taken()
-        if not keep_words:
-            word_ids.cache_clear()
 
     return docs.select("doc_id", "text").mapInArrow(pack_task, PIECE_SCHEMA)
 

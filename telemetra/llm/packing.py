@@ -29,7 +29,7 @@ REMEMBERED_PARTS = 1_000_000
 #: Texts encoded together.
 TEXTS_AT_ONCE = 100
 #: Pieces gathered before they are handed to Spark.
-PIECES_AT_ONCE = 20_000
+PIECES_AT_ONCE = 2_000
 
 PIECE_SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
                 "sequence_id long, offset long, ids binary")

@@ -8,13 +8,15 @@ from pyspark.sql import SparkSession
 
 # Runtime SQL settings every job assumes. Dates, hours and window labels are
 # UTC; a JSON object that repeats a key keeps its last value instead of
-# failing the task.
+# failing the task. Rows go to Python workers in small batches: both sides hold
+# a batch whole, and rows may carry long texts.
 RUNTIME_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
 }
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,9 +32,11 @@ def bloom_filter(keys: DataFrame, blocks: int) -> Callable[[Column], Column]:
     table[filled["block"].to_numpy(dtype=np.int64)] = filled[["w0", "w1", "w2", "w3"]].to_numpy(dtype=np.int64)
     shared = keys.sparkSession.sparkContext.broadcast(table)
 
-    @F.pandas_udf("boolean")
-    def possible(block: pd.Series, w0: pd.Series, w1: pd.Series, w2: pd.Series, w3: pd.Series) -> pd.Series:
-        wanted = np.left_shift(np.int64(1), np.stack([w0, w1, w2, w3], axis=1).astype(np.int64))
-        return pd.Series((shared.value[block.to_numpy()] & wanted == wanted).all(axis=1))
+    @F.arrow_udf("boolean")
+    def possible(block: pa.Array, w0: pa.Array, w1: pa.Array, w2: pa.Array, w3: pa.Array) -> pa.Array:
+        bits = np.stack([w.to_numpy(zero_copy_only=False) for w in (w0, w1, w2, w3)], axis=1)
+        wanted = np.left_shift(np.int64(1), bits.astype(np.int64))
+        found = shared.value[block.to_numpy(zero_copy_only=False)]
+        return pa.array((found & wanted == wanted).all(axis=1))
 
     return lambda key: possible(*_places(F.coalesce(key, F.lit(0).cast("long")), blocks))

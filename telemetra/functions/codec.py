@@ -124,6 +124,12 @@ def payload_status(status: Column) -> Column:
                   F.variant_get(status, "$", "string"))
 
 
+def payload_text_field(value: Column, name: str) -> Column:
+    """Field ``name`` of the payload if it is a JSON string, else NULL."""
+    fields = F.get(_parse_object(value, f"struct<`{name}`: variant, {END_MARKER}: variant>"), F.lit(0))
+    return payload_status(fields[name])
+
+
 def payload_fields(value: Column) -> Column:
     """Top-level fields of the value as a map of name to raw text.
 

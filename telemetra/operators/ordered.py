@@ -228,20 +228,33 @@ def rolling_mean(df: DataFrame, keys: list[str], order: list[str], value: str, o
     return result.withColumnRenamed("_rolling", out)
 
 
+def value_counts(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Rows per (group, ``value``) as ``_n``, in chunks (``_chunk``) in value order, fixed by a checkpoint."""
+    sess.ensure_checkpoint_dir(df.sparkSession)
+    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+    return _range_chunks(counts, [*keys, value], None).withColumn("_chunk", F.spark_partition_id()).checkpoint()
+
+
 def exact_percentiles(df: DataFrame, keys: list[str], value: str,
                       probabilities: dict[str, float]) -> DataFrame:
     """Per group, the ceil(p n)-th smallest ``value`` for each named probability.
 
-    Rows are first counted per (group, value), so repeats cost nothing more, and the
-    counts are range-partitioned into chunks in value order. Chunk totals tell which
-    chunk of a group holds a wanted rank; only those chunks are ordered, each by
-    itself. However large or varied a group is, no task holds more than a chunk.
+    Rows are first counted per (group, value), so repeats cost nothing more.
     NULL values, and groups with a NULL key, are left out.
     """
-    sess.ensure_checkpoint_dir(df.sparkSession)
-    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
-    counts = _range_chunks(counts, [*keys, value], None).withColumn("_chunk", F.spark_partition_id()).checkpoint()
+    return percentiles_of_counts(value_counts(df.where(F.col(value).isNotNull()), keys, value), keys, value, probabilities)
 
+
+def percentiles_of_counts(counts: DataFrame, keys: list[str], value: str,
+                          probabilities: dict[str, float]) -> DataFrame:
+    """As :func:`exact_percentiles`, from :func:`value_counts`.
+
+    Chunk totals tell which chunk of a group holds a wanted rank; only those chunks are
+    ordered, each by itself. However large or varied a group is, no task holds more than
+    a chunk. The ranks wanted grow with the groups, so they are joined by a shuffle and
+    never pass through the driver.
+    """
+    counts = counts.where(F.col(value).isNotNull())
     group = Window.partitionBy(*keys)
     before = group.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     chunks = (counts.groupBy(*keys, "_chunk").agg(F.sum("_n").alias("_in"))
@@ -251,7 +264,7 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str,
     wanted = chunks.where(reduce(or_, holds)).drop("_in")
 
     earlier = Window.partitionBy(*keys, "_chunk").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = counts.join(wanted, [*keys, "_chunk"]).withColumn(
+    ranked = counts.join(wanted.hint("merge"), [*keys, "_chunk"]).withColumn(
         "_below", F.col("_before") + F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     return ranked.groupBy(*keys).agg(*[
         F.max(F.when((F.col("_below") < rank) & (F.col("_below") + F.col("_n") >= rank), F.col(value))).alias(name)

@@ -115,4 +115,7 @@ def test_clock_skew_median_never_gathers_a_device_in_one_aggregate(spark, capsys
     assert {tuple(r) for r in found.collect()} == {("hot", 4, 1.0, 0.25, 0), ("cold", 1, 0.0, 0.0, 0)}
     capsys.readouterr()
     found.explain()
-    assert "percentile" not in capsys.readouterr().out
+    plan = capsys.readouterr().out
+    assert "percentile" not in plan
+    # all from the stored counts, and no table of devices in the driver
+    assert "Broadcast" not in plan and "event_time" not in plan

@@ -142,10 +142,17 @@ def prior_running_max(df: DataFrame, order: list[str], value: str, out: str,
 
 def _rolling_chunk(keys: list[str], value: str, rows: int, context: dict):
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(batches), ignore_index=True)
-        if pdf.empty:
-            return
-        chunk = int(pdf["_chunk"].iloc[0])
+        # the key that the rows so far ended with, and its last values
+        ended_with = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            if ended_with is None:
+                ended_with = context.get(int(pdf["_chunk"].iloc[0]), (None, []))
+            done, ended_with = roll(pdf, *ended_with)
+            yield done
+
+    def roll(pdf: pd.DataFrame, ctx_key: tuple | None, ctx: list) -> tuple[pd.DataFrame, tuple]:
         v = pdf[value].to_numpy(dtype=np.float64)
         n = len(v)
         k = list(zip(*[pdf[c].tolist() for c in keys]))
@@ -162,20 +169,22 @@ def _rolling_chunk(keys: list[str], value: str, rows: int, context: dict):
             total += np.where(ok, finite[src], 0.0)
             count += ok
             nans += ok & nan[src]
-        ctx_key, ctx = context.get(chunk, (None, []))
-        if ctx and k[0] == ctx_key:
-            ctx = np.asarray(ctx, dtype=np.float64)[::-1]  # newest first
-            ctx_nan = np.isnan(ctx)
-            ctx_sum = np.concatenate(([0.0], np.cumsum(np.where(ctx_nan, 0.0, ctx))))
+        earlier = list(ctx) if k[0] == ctx_key else []
+        if earlier:
+            newest = np.asarray(earlier, dtype=np.float64)[::-1]
+            ctx_nan = np.isnan(newest)
+            ctx_sum = np.concatenate(([0.0], np.cumsum(np.where(ctx_nan, 0.0, newest))))
             ctx_nans = np.concatenate(([0], np.cumsum(ctx_nan)))
             first = (idx < n) & (np.cumsum(starts) == 1)
-            need = np.clip(rows - 1 - pos, 0, len(ctx))
+            need = np.clip(rows - 1 - pos, 0, len(newest))
             need = np.where(first, need, 0)
             total += ctx_sum[need]
             count += need
             nans += ctx_nans[need]
         mean = np.where(nans > 0, 0.0, total / np.maximum(count, 1))
-        yield pdf.drop(columns=["_chunk"]).assign(_rolling=mean, _nan__rolling=nans > 0)
+        last = v[n - 1 - pos[-1]:].tolist()
+        tail = (earlier + last if len(last) == n else last)[-(rows - 1):] if rows > 1 else []
+        return pdf.drop(columns=["_chunk"]).assign(_rolling=mean, _nan__rolling=nans > 0), (k[-1], tail)
     return scan
 
 

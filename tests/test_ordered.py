@@ -86,6 +86,26 @@ def test_rolling_mean_across_chunks_matches_brute_force(spark):
             assert (m != m and want != want) or abs(m - want) < 1e-9, (key, pos, m, want)
 
 
+def test_rolling_mean_holds_one_batch_at_a_time():
+    from telemetra.operators.ordered import _rolling_chunk
+    values = [float(i * i % 11) for i in range(20)]
+    keys = ["a"] * 13 + ["b"] * 7
+    read = []
+
+    def batches():
+        for i in range(0, 20, 3):
+            read.append(i)
+            yield pd.DataFrame({"k": keys[i:i + 3], "v": values[i:i + 3], "_chunk": 4})
+
+    got = []
+    for n, done in enumerate(_rolling_chunk(["k"], "v", 5, {4: (("a",), [7.0, 8.0])})(batches()), 1):
+        assert len(read) == n
+        got += done["_rolling"].tolist()
+    a, b = [7.0, 8.0, *values[:13]], values[13:]
+    want = [sum(x[max(0, i - 4):i + 1]) / len(x[max(0, i - 4):i + 1]) for x, start in ((a, 2), (b, 0)) for i in range(start, len(x))]
+    assert got == pytest.approx(want)
+
+
 @pytest.mark.parametrize("coalesce", ["true", "false"])  # one chunk, and many for the busy group
 def test_exact_percentiles_match_brute_force(spark, coalesce):
     import math

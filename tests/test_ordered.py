@@ -106,6 +106,13 @@ def test_rolling_mean_holds_one_batch_at_a_time():
     assert got == pytest.approx(want)
 
 
+def test_more_redelivered_records_get_more_tasks(spark):
+    from telemetra.operators.dedupe import drop_redelivered_records
+    rows = spark.range(4000).selectExpr("string(id div 5000) AS topic", "id div 5000 AS partition", "id % 2000 AS offset", "cast('x' AS binary) AS value")
+    kept = drop_redelivered_records(rows, rows_per_task=100)
+    assert kept.rdd.getNumPartitions() == 40 and kept.count() == 2000
+
+
 @pytest.mark.parametrize("coalesce", ["true", "false"])  # one chunk, and many for the busy group
 def test_exact_percentiles_match_brute_force(spark, coalesce):
     import math

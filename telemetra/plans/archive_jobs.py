@@ -221,5 +221,5 @@ def archive_partition_round_trip(spark: SparkSession, folder: str,
     """Write the archive partitioned by device id and read it back unchanged."""
     readings = _readings(spark, folder)
     target = path or sess.scratch_path(spark, "archive-round-trip")
-    archive.write_partitioned(readings, target, ["device_id"])
+    archive.write_partitioned(readings, target, ["device_id"], by_task=path is None)
     return archive.read_archive(spark, target)

@@ -110,7 +110,7 @@ def topic_to_trimmed_p95(spark: SparkSession, folder: str,
     archived = archive_path or f"{root}/archive"
     report_at = report_path or f"{root}/report"
     clean = clean_readings(decode_messages(tables.device_messages(spark, folder)))
-    archive.write_partitioned(clean, archived, ["device_id"])
+    archive.write_partitioned(clean, archived, ["device_id"], by_task=archive_path is None)
     report = ops.trimmed_p95(archive.read_archive(spark, archived), threshold)
     archive.write_report_csv(report, report_at)
     return archive.read_report_csv(spark, report_at)
@@ -145,6 +145,7 @@ def update_report(spark: SparkSession, report_path: str, archived: DataFrame,
     partition pruning), so only those days are read.
     """
     sess.ensure_checkpoint_dir(spark)
+    new_readings = sess.stored_once(new_readings.select(*READING_COLUMNS), "new-readings")
     affected = (new_readings.where(F.col("event_time").isNotNull())
                 .select(F.to_date("event_time").alias("date")).distinct())
     if "date" not in archived.columns:

@@ -247,3 +247,9 @@ def test_report_update_replaces_affected_dates_alone(spark, scratch):
     # by this threshold no device is busy on the affected date any more
     report_jobs.update_report(spark, path, old, new, threshold=1000)
     assert [r.date.day for r in archive.read_report_csv(spark, path).collect()] == [11]
+
+
+def test_merged_minute_table_has_a_file_per_device_not_per_window(spark):
+    found = minute_jobs.upsert_minute_stats(spark, sf_dir("sf0.001"))
+    devices, windows = found.select("device_id").distinct().count(), found.count()
+    assert len(found.inputFiles()) <= devices < windows

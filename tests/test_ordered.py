@@ -66,6 +66,18 @@ def test_consumer_lag_counts_out_of_order_arrivals(spark):
         assert got[(b, p)] == (len(arrived), len(read), len(arrived) - len(read)), (b, p)
 
 
+def test_consumer_lag_holds_when_entries_come_in_another_order_each_time(spark):
+    base = dt.datetime(2024, 3, 11, tzinfo=UTC)
+    msgs = spark.range(40_000).selectExpr("'t' AS topic", "0 AS partition", "id AS offset",
+                                          "timestamp_micros(1710115200000000 + id * 1000000) AS timestamp")
+    ent = spark.createDataFrame([("q", "r", b, base + dt.timedelta(seconds=100 * b), "t", 0, 90 * b) for b in range(300)],
+                                "query_id string, run_id string, batch_id long, trigger_time timestamp, "
+                                "topic string, partition int, end_offset long")
+    draw = F.udf(lambda: random.SystemRandom().random(), "double").asNondeterministic()
+    found = consumer_lag(msgs, ent.coalesce(1).withColumn("_draw", draw()).sortWithinPartitions("_draw"))
+    assert {(r.batch_id, r.available, r.read) for r in found.collect()} == {(b, 100 * b + 1, 90 * b) for b in range(300)}
+
+
 def test_rolling_mean_across_chunks_matches_brute_force(spark):
     from telemetra.operators.ordered import rolling_mean
     rnd = random.Random(3)

@@ -8,6 +8,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from telemetra import session as sess
 from telemetra.functions.codec import MESSAGE_SCHEMA, READING_SCHEMA, decode_messages
 from telemetra.functions.repair import repair_messages
 from telemetra.operators.archive_upkeep import backfill, compact_files, file_counts, fingerprint
@@ -156,6 +157,19 @@ def test_output_of_a_stream_is_not_compacted(spark, scratch):
     assert file_counts(spark, f"{scratch}/a").first().readings == 1
 
 
+def test_stream_writes_a_small_device_to_one_file_per_batch(spark, scratch, monkeypatch):
+    monkeypatch.setitem(sess.RUNTIME_CONF, "spark.sql.adaptive.coalescePartitions.enabled", "false")
+    sess.configure(spark)  # as many tasks as a large batch has
+    sent = [record(i, timestamp=i, temperature=i, event_duration=1, status="ok") for i in range(40)]
+    messages(spark, sent).write.parquet(f"{scratch}/t")
+    run_available(archive_stream.archive_writer(read_topic_dump_stream(spark, f"{scratch}/t", "*.parquet"), f"{scratch}/a", f"{scratch}/c"))
+    monkeypatch.undo()
+    sess.configure(spark)
+    written = archive.read_archive(spark, f"{scratch}/a").select("device_id", F.input_file_name().alias("file"))
+    per_device = written.groupBy("device_id").agg(F.count_distinct("file").alias("files"), F.count("*").alias("n")).collect()
+    assert sum(r.n for r in per_device) == 40 and {r.files for r in per_device} == {1}
+
+
 GOOD = {"timestamp": 1710115200.25, "temperature": 20.5, "event_duration": 3, "status": "ok"}
 
 

@@ -4,6 +4,7 @@ import json
 import math
 import random
 from datetime import datetime, timedelta, timezone
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -267,3 +268,15 @@ def test_merged_minute_table_has_a_file_per_device_not_per_window(spark):
     found = minute_jobs.upsert_minute_stats(spark, sf_dir("sf0.001"))
     devices, windows = found.select("device_id").distinct().count(), found.count()
     assert len(found.inputFiles()) <= devices < windows
+
+
+def test_minute_table_is_written_without_checksum_files_and_by_whole_devices(spark, scratch):
+    rows = spark.range(64).selectExpr("concat('d', id div 16) as device_id", "cast(id as string) as window_start", "id")
+    archive.write_partitioned(rows, f"{scratch}/t", minute_jobs.PARTITION_COLUMNS, layout="spread")
+    files = [f for f in Path(f"{scratch}/t").glob("device_id=*/*/*") if f.is_file()]
+    assert len(files) == 64 and not [f for f in files if f.name.endswith(".crc")]
+    # a task's files share the start of their names; each task holds neighbouring windows of at most two devices
+    tasks = {}
+    for f in files:
+        tasks.setdefault(f.name[:10], set()).add(f.parts[-3])
+    assert all(len(devices) <= 2 for devices in tasks.values())

@@ -107,3 +107,25 @@ def test_scores_equal_plain_stupid_backoff(spark):
     assert len(found) == len(texts)
     for row in found:
         assert row.words == len(words[row.doc_id]) and row.log_score == pytest.approx(score(words[row.doc_id]))
+
+
+def test_scores_do_not_depend_on_how_texts_are_dealt_to_blocks(spark):
+    docs = spark.createDataFrame([(i // 2, invented("en", i, 40)) for i in range(60)] + [(99, None)], "doc_id long, text string")
+    whole, parts = ({r.doc_id: r for r in lm_scoring.score_texts(docs, block_bytes=size).collect()} for size in (1 << 22, 500))
+    assert len(whole) == 31 and whole.keys() == parts.keys()
+    for i, row in whole.items():
+        assert parts[i].words == row.words and parts[i].log_score == pytest.approx(row.log_score)
+
+
+def test_scoring_shuffles_little_more_than_the_texts(spark):
+    def bytes_on_disk():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return sum(files.apply(i).length() for i in range(files.size()))
+
+    # made-up words, nearly all pairs of which are different
+    rng = np.random.default_rng(5)
+    texts = [" ".join(f"{word:x}" for word in rng.integers(1 << 20, 1 << 24, 500)) for _ in range(1000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    before = bytes_on_disk()
+    assert lm_scoring.score_texts(docs).count() == len(texts)
+    assert bytes_on_disk() - before < 4 * sum(map(len, texts))

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from telemetra.functions.codec import decode_messages
 from telemetra.operators import progress
+from telemetra.operators.cleaning import clean_readings
 from telemetra.plans import archive_jobs, report_jobs, topic_jobs
-from telemetra.sources import keyed_table, tables
+from telemetra.sources import archive, keyed_table, tables
 from telemetra.streaming import alerts_stream
 from tests.conftest import sf_dir
 from tests.sql_check import assert_same_rows, rows_of_spark
@@ -189,3 +190,26 @@ def test_device_filter_prunes_archive_folders(spark, scratch):
     df = archive.read_archive(spark, f"{scratch}/a").where(F.col("device_id") == "device_id_1")
     plan = _plan(df)
     assert "PartitionFilters: [isnotnull(device_id" in plan and "device_id_1" in plan
+
+
+def test_archive_of_many_devices_is_listed_by_a_few_hundred_tasks(spark, scratch):
+    readings = spark.range(250).select(F.concat(F.lit("d"), "id").alias("device_id"), F.lit(1.0).alias("event_duration"))
+    archive.write_partitioned(readings, f"{scratch}/archive", ["device_id"])
+    spark.sparkContext.setJobGroup(scratch, "listing")
+    try:
+        found = archive.read_archive(spark, f"{scratch}/archive")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    status = spark.sparkContext.statusTracker()
+    stages = [stage for job in status.getJobIdsForGroup(scratch) for stage in status.getJobInfo(job).stageIds]
+    assert stages and all(status.getStageInfo(stage).numTasks <= 200 for stage in stages)
+    assert found.count() == 250
+
+
+def test_clean_readings_convert_each_tested_field_once(spark):
+    messages = spark.createDataFrame([(b"a", b'{"temperature": 1, "event_duration": 2, "status": "ok"}')], "key binary, value binary")
+    clean = clean_readings(decode_messages(messages))
+    plan = clean._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter " in line]
+    assert filters and not any("variant" in line for line in filters)
+    assert [tuple(row) for row in clean.collect()] == [("a", None, 2.0, 1.0, "ok")]
